@@ -137,3 +137,59 @@ def write_quarantine(routed: DataFrame, path: str) -> None:
     """Store rejected rows with their reason (partitioned by feed and reason)."""
     (routed.filter(F.col("reason") != "ok")
      .write.mode("overwrite").partitionBy("feed", "reason").parquet(path))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, raw tables registered under their names).
+# It states the cell rules independently of the Spark plan above and is used
+# by the tests to check it: latest delivery by a window, not by aggregates.
+
+AREA_ID_SQL = r"CASE WHEN regexp_matches(trim({c}), '^[0-9]+$') THEN TRY_CAST(trim({c}) AS BIGINT) END"
+_PERIOD_RE = r"'^([0-9]{4})[.년]([0-9]{1,2})'"
+YEAR_MONTH_SQL = (
+    r"CASE WHEN regexp_extract(trim({c}), " + _PERIOD_RE + r", 1) <> '' "
+    r"AND TRY_CAST(regexp_extract(trim({c}), " + _PERIOD_RE + r", 2) AS INTEGER) BETWEEN 1 AND 12 "
+    r"THEN regexp_extract(trim({c}), " + _PERIOD_RE + r", 1) || '-' || "
+    r"lpad(CAST(TRY_CAST(regexp_extract(trim({c}), " + _PERIOD_RE + r", 2) AS INTEGER) AS VARCHAR), 2, '0') END"
+)
+NUMBER_SQL = (r"CASE WHEN regexp_matches(replace(trim({c}), ',', ''), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') "
+              r"THEN TRY_CAST(replace(trim({c}), ',', '') AS DOUBLE) END")
+INTEGER_SQL = (r"CASE WHEN regexp_matches(replace(trim({c}), ',', ''), '^[+-]?[0-9]+$') "
+               r"THEN TRY_CAST(replace(trim({c}), ',', '') AS BIGINT) END")
+LABEL_SQL = r"trim(regexp_replace({c}, '\s+', ' ', 'g'))"
+
+
+def _staged_branch(feed: str, label: str, item_ok: str = "TRUE") -> str:
+    return (f"SELECT '{feed}' AS feed, file_name, loaded_at, region_label, area_code, period_text, "
+            f"{label} AS label_text, value_text, {item_ok} AS item_ok FROM {feed}_cells")
+
+
+CELL_CTES_SQL = (
+    "staged AS ("
+    + " UNION ALL ".join([
+        _staged_branch("survey", "metric_label"),
+        _staged_branch("industry", "industry_label", "trim(item_label) = 'Employed persons'"),
+        _staged_branch("population", "metric_label"),
+        _staged_branch("education", "class_label"),
+        _staged_branch("age", "band_label"),
+    ])
+    + "),\n"
+    "parsed AS (SELECT feed, file_name, loaded_at, region_label, area_code, period_text, value_text, item_ok, "
+    + AREA_ID_SQL.replace("{c}", "area_code") + " AS area_id, "
+    + YEAR_MONTH_SQL.replace("{c}", "period_text") + " AS year_month, "
+    + LABEL_SQL.replace("{c}", "label_text") + " AS label, "
+    + NUMBER_SQL.replace("{c}", "value_text") + " AS value FROM staged),\n"
+    "known_area AS (SELECT DISTINCT area_id FROM area),\n"
+    "valid AS (SELECT * FROM parsed WHERE item_ok AND area_id IS NOT NULL AND year_month IS NOT NULL "
+    "AND area_id IN (SELECT area_id FROM known_area)),\n"
+    "clean AS (SELECT feed, area_id, year_month, label, max(value) AS value, loaded_at FROM ("
+    "SELECT *, max(loaded_at) OVER (PARTITION BY feed, area_id, year_month, label) AS last_load FROM valid) "
+    "WHERE loaded_at = last_load GROUP BY feed, area_id, year_month, label, loaded_at),\n"
+    "routed AS (SELECT p.*, CASE WHEN p.area_code IS NULL THEN 'total_row' "
+    "WHEN p.area_id IS NULL OR k.area_id IS NULL THEN 'unknown_area' "
+    "WHEN p.year_month IS NULL THEN 'bad_period' WHEN p.value IS NULL THEN 'bad_value' ELSE 'ok' END AS reason "
+    "FROM parsed p LEFT JOIN known_area k ON k.area_id = p.area_id)"
+)
+
+CLEAN_CELLS_SQL = f"WITH {CELL_CTES_SQL} SELECT feed, area_id, year_month, label, value, loaded_at FROM clean"
+QUARANTINE_COUNTS_SQL = f"WITH {CELL_CTES_SQL} SELECT feed, reason, count(*) AS rows FROM routed GROUP BY feed, reason"

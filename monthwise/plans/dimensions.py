@@ -76,3 +76,30 @@ def education_dimension(tables: Tables) -> DataFrame:
 def age_dimension(tables: Tables) -> DataFrame:
     return (code_dimensions(tables).filter(F.col("domain") == "age")
             .select(F.col("code").alias("age_group_id"), F.col("name").alias("age_group_name")))
+
+
+# Reference SQL (DuckDB): dimension rules stated with windows over raw tables.
+DIMENSION_CTES_SQL = (
+    r"area_ranked AS (SELECT area_id, trim(area_name) AS area_name, "
+    r"trim(regexp_replace(province_name, '\s+', ' ', 'g')) AS alias, "
+    r"row_number() OVER (PARTITION BY area_id ORDER BY updated_at DESC, trim(area_name), "
+    r"trim(regexp_replace(province_name, '\s+', ' ', 'g'))) AS r FROM area),"
+    "\n"
+    r"dim_area AS (SELECT a.area_id, a.area_name, p.province_id, p.province_name FROM area_ranked a "
+    r"LEFT JOIN province_alias pa ON pa.alias = a.alias LEFT JOIN province p ON p.province_id = pa.province_id "
+    r"WHERE a.r = 1),"
+    "\n"
+    r"industry_named AS (SELECT regexp_extract(l, '^([A-U]) (.+)$', 1) AS industry_code, "
+    r"regexp_extract(l, '^([A-U]) (.+)$', 2) AS industry_name FROM ("
+    r"SELECT trim(regexp_replace(industry_label, '\s+', ' ', 'g')) AS l FROM industry_cells "
+    r"WHERE trim(item_label) = 'Employed persons') WHERE regexp_matches(l, '^([A-U]) (.+)$')),"
+    "\n"
+    r"dim_industry AS (SELECT industry_code, industry_name FROM (SELECT industry_code, industry_name, "
+    r"row_number() OVER (PARTITION BY industry_code ORDER BY count(*) DESC, industry_name) AS r "
+    r"FROM industry_named GROUP BY industry_code, industry_name) WHERE r = 1),"
+    "\n"
+    r"dim_codes AS (SELECT domain, code, label AS name FROM label_code WHERE domain IN ('education', 'age'))"
+)
+AREA_DIMENSION_SQL = f"WITH {DIMENSION_CTES_SQL} SELECT * FROM dim_area"
+INDUSTRY_DIMENSION_SQL = f"WITH {DIMENSION_CTES_SQL} SELECT * FROM dim_industry"
+CODE_DIMENSIONS_SQL = f"WITH {DIMENSION_CTES_SQL} SELECT * FROM dim_codes"

@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.text import industry_code, thousands_exact
 from monthwise.operators.latest import latest_per_key
-from monthwise.plans.cells import CELL_CLUSTER, area_ids, clean_feed_cells, staged_insurance
+from monthwise.plans.cells import (
+    AREA_ID_SQL,
+    CELL_CLUSTER,
+    CELL_CTES_SQL,
+    INTEGER_SQL,
+    YEAR_MONTH_SQL,
+    area_ids,
+    clean_feed_cells,
+    staged_insurance,
+)
+from monthwise.plans.dimensions import DIMENSION_CTES_SQL
 from monthwise.sources.tables import Tables
 
 # Survey metric labels (after white-space cleaning) and the fact column each feeds.
@@ -173,3 +183,58 @@ FACT_BUILDERS = {
     "fact_employment_by_education": education_fact,
     "fact_employment_by_age": age_fact,
 }
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB): the six facts over the cell and dimension CTEs.
+
+THOUSANDS_SQL = "CAST(trunc(CAST({c} AS DECIMAL(27,9)) * 1000) AS BIGINT)"
+
+
+def _survey_pick(label: str) -> str:
+    return f"max(CASE WHEN label = '{label}' THEN value END)"
+
+
+FACT_CTES_SQL = (
+    CELL_CTES_SQL + ",\n" + DIMENSION_CTES_SQL + ",\n"
+    "survey_wide AS (SELECT area_id, year_month, "
+    + _survey_pick(RATE_LABEL) + " AS unemployment_rate, "
+    + ", ".join(THOUSANDS_SQL.replace("{c}", _survey_pick(label)) + f" AS {name}"
+                for name, label in SURVEY_THOUSANDS.items())
+    + " FROM clean WHERE feed = 'survey' GROUP BY area_id, year_month),\n"
+    "survey_fact AS (SELECT * FROM survey_wide WHERE unemployment_rate IS NOT NULL),\n"
+    "industry_coded AS (SELECT *, regexp_extract(label, '^([A-U]) (.+)$', 1) AS industry_code FROM clean "
+    "WHERE feed = 'industry' AND regexp_matches(label, '^([A-U]) (.+)$')),\n"
+    "industry_latest AS (SELECT area_id, industry_code, year_month, max(value) AS value FROM ("
+    "SELECT *, max(loaded_at) OVER (PARTITION BY area_id, industry_code, year_month) AS last_load "
+    "FROM industry_coded) WHERE loaded_at = last_load GROUP BY area_id, industry_code, year_month),\n"
+    "industry_fact AS (SELECT area_id, industry_code, year_month, "
+    + THOUSANDS_SQL.replace("{c}", "value") + " AS employed_persons FROM industry_latest WHERE value IS NOT NULL),\n"
+    f"population_fact AS (SELECT area_id, year_month, CAST(trunc(value) AS BIGINT) AS total_pop FROM clean "
+    f"WHERE feed = 'population' AND label = '{POPULATION_LABEL}' AND value IS NOT NULL),\n"
+    "insurance_parsed AS (SELECT loaded_at, "
+    + AREA_ID_SQL.replace("{c}", "area_code") + " AS area_id, "
+    + YEAR_MONTH_SQL.replace("{c}", "period_text") + " AS year_month, "
+    + INTEGER_SQL.replace("{c}", "insured_text") + " AS insured_count, "
+    + INTEGER_SQL.replace("{c}", "new_text") + " AS new_insured, "
+    + INTEGER_SQL.replace("{c}", "terminated_text") + " AS terminated_insured FROM insurance_cells),\n"
+    "insurance_latest AS (SELECT area_id, year_month, max(insured_count) AS insured_count, "
+    "max(new_insured) AS new_insured, max(terminated_insured) AS terminated_insured FROM ("
+    "SELECT *, max(loaded_at) OVER (PARTITION BY area_id, year_month) AS last_load FROM insurance_parsed "
+    "WHERE area_id IN (SELECT area_id FROM known_area) AND year_month IS NOT NULL) "
+    "WHERE loaded_at = last_load GROUP BY area_id, year_month),\n"
+    "insurance_fact AS (SELECT area_id, year_month, insured_count, coalesce(new_insured, 0) AS new_insured, "
+    "coalesce(terminated_insured, 0) AS terminated_insured FROM insurance_latest WHERE insured_count IS NOT NULL),\n"
+    "education_fact AS (SELECT c.area_id, l.code AS education_id, c.year_month, "
+    + THOUSANDS_SQL.replace("{c}", "c.value") + " AS employed_count FROM clean c JOIN label_code l "
+    "ON l.domain = 'education' AND l.label = c.label WHERE c.feed = 'education' AND c.value IS NOT NULL),\n"
+    "age_fact AS (SELECT c.area_id, l.code AS age_group_id, c.year_month, "
+    + THOUSANDS_SQL.replace("{c}", "c.value") + " AS employed_count FROM clean c JOIN label_code l "
+    "ON l.domain = 'age' AND l.label = c.label WHERE c.feed = 'age' AND c.value IS NOT NULL)"
+)
+SURVEY_FACT_SQL = f"WITH {FACT_CTES_SQL} SELECT * FROM survey_fact"
+INDUSTRY_FACT_SQL = f"WITH {FACT_CTES_SQL} SELECT * FROM industry_fact"
+POPULATION_FACT_SQL = f"WITH {FACT_CTES_SQL} SELECT * FROM population_fact"
+INSURANCE_FACT_SQL = f"WITH {FACT_CTES_SQL} SELECT * FROM insurance_fact"
+EDUCATION_FACT_SQL = f"WITH {FACT_CTES_SQL} SELECT * FROM education_fact"
+AGE_FACT_SQL = f"WITH {FACT_CTES_SQL} SELECT * FROM age_fact"

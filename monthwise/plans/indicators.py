@@ -27,6 +27,7 @@ from monthwise.plans.dimensions import (
     industry_dimension,
 )
 from monthwise.plans.facts import (
+    FACT_CTES_SQL,
     age_fact,
     education_fact,
     industry_fact,
@@ -338,3 +339,155 @@ def insurance_inflow_vitality(spark, base_dir: str, start: str = "2023-01", min_
     return (with_area_names(per_area, t)
             .select("area_id", "area_name", "avg_insured", "avg_new_insured", "avg_new_ratio", "months",
                     case_bands("avg_new_ratio", VITALITY_BANDS, "weak").alias("market_vitality")))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB), written in the self-join form: previous year by a
+# LEFT JOIN on year + 1, totals by a join to a per-entity sum.
+
+_W = "WITH " + FACT_CTES_SQL + ",\n"
+_YEAR = "CAST(substr(year_month, 1, 4) AS INTEGER)"
+
+
+def _bands_sql(value: str, rules, default: str) -> str:
+    parts = " ".join(f"WHEN {value} {op} {t} THEN '{label}'" for op, t, label in rules)
+    return f"CASE {parts} ELSE '{default}' END"
+
+
+INDUSTRY_GROWTH_CONTRIBUTION_SQL = _W + (
+    "y AS (SELECT area_id, industry_code, " + _YEAR + " AS year, avg(employed_persons) AS m "
+    "FROM industry_fact WHERE year_month >= '2020-01' GROUP BY 1, 2, 3),\n"
+    "ch AS (SELECT c.industry_code, c.m - p.m AS change FROM y c JOIN y p ON p.area_id = c.area_id "
+    "AND p.industry_code = c.industry_code AND p.year = c.year - 1),\n"
+    "agg AS (SELECT industry_code, count(*) AS observations, avg(change) AS avg_employment_change, "
+    "sum(change) AS total_employment_change FROM ch GROUP BY 1 HAVING count(*) >= 10)\n"
+    "SELECT a.industry_code, d.industry_name, a.observations, a.avg_employment_change, a.total_employment_change "
+    "FROM agg a LEFT JOIN dim_industry d USING (industry_code) "
+    "ORDER BY total_employment_change DESC, industry_code LIMIT 5")
+
+RATE_VOLATILITY_BANDS_SQL = _W + (
+    "s AS (SELECT area_id, avg(unemployment_rate) AS avg_rate, coalesce(stddev_pop(unemployment_rate), 0) AS std_rate, "
+    "max(unemployment_rate) - min(unemployment_rate) AS rate_range FROM survey_fact WHERE year_month >= '2020-01' GROUP BY 1)\n"
+    "SELECT s.area_id, d.area_name, avg_rate, std_rate, rate_range, "
+    + _bands_sql("std_rate", VOLATILITY_BANDS, "stable") + " AS volatility_level FROM s LEFT JOIN dim_area d USING (area_id)")
+
+INDUSTRY_DIVERSIFICATION_INDEX_SQL = _W + (
+    "m AS (SELECT area_id, industry_code, avg(employed_persons) AS m FROM industry_fact "
+    "WHERE year_month >= '2023-01' GROUP BY 1, 2),\n"
+    "t AS (SELECT area_id, sum(m) AS total FROM m GROUP BY 1 HAVING sum(m) <> 0),\n"
+    "h AS (SELECT m.area_id, 1 - sum((m.m / t.total) * (m.m / t.total)) AS diversification_index "
+    "FROM m JOIN t USING (area_id) GROUP BY 1)\n"
+    "SELECT h.area_id, d.area_name, diversification_index, "
+    + _bands_sql("diversification_index", DIVERSIFICATION_BANDS, "concentrated")
+    + " AS diversification_level FROM h LEFT JOIN dim_area d USING (area_id)")
+
+AGE_BALANCE_INDEX_SQL = _W + (
+    "m AS (SELECT area_id, age_group_id, avg(employed_count) AS m FROM age_fact "
+    "WHERE year_month >= '2023-01' GROUP BY 1, 2),\n"
+    "t AS (SELECT area_id, sum(m) AS total FROM m GROUP BY 1 HAVING sum(m) <> 0),\n"
+    "h AS (SELECT m.area_id, 1 - sum((m.m / t.total) * (m.m / t.total)) AS balance_index "
+    "FROM m JOIN t USING (area_id) GROUP BY 1)\n"
+    "SELECT h.area_id, d.area_name, balance_index, "
+    + _bands_sql("balance_index", BALANCE_BANDS, "unbalanced")
+    + " AS balance_status FROM h LEFT JOIN dim_area d USING (area_id)")
+
+EMPLOYMENT_RECOVERY_RATE_SQL = _W + (
+    "b AS (SELECT area_id, avg(employed_persons) AS e FROM survey_fact WHERE " + _YEAR + " = 2019 GROUP BY 1),\n"
+    "g AS (SELECT area_id, avg(employed_persons) AS e FROM survey_fact WHERE " + _YEAR + " = 2024 GROUP BY 1)\n"
+    "SELECT b.area_id, d.area_name, b.e AS employed_base, g.e AS employed_target, "
+    "(g.e - b.e) * 100.0 / b.e AS recovery_rate_pct, "
+    + _bands_sql("(g.e - b.e) / b.e", RECOVERY_BANDS, "not recovered")
+    + " AS recovery_status FROM b JOIN g USING (area_id) LEFT JOIN dim_area d ON d.area_id = b.area_id "
+    "WHERE b.e IS NOT NULL AND g.e IS NOT NULL AND b.e > 0")
+
+PARTICIPATION_CHANGE_SQL = _W + (
+    "r AS (SELECT s.area_id, " + _YEAR.replace("year_month", "s.year_month") + " AS year, "
+    "s.labor_force * 100.0 / NULLIF(p.total_pop, 0) AS ratio FROM survey_fact s "
+    "JOIN population_fact p ON p.area_id = s.area_id AND p.year_month = s.year_month),\n"
+    "y AS (SELECT area_id, year, avg(ratio) AS rate FROM r GROUP BY 1, 2)\n"
+    "SELECT a.area_id, d.area_name, a.rate AS rate_a, b.rate AS rate_b, b.rate - a.rate AS rate_change "
+    "FROM y a JOIN y b ON a.area_id = b.area_id AND a.year = 2020 AND b.year = 2024 "
+    "LEFT JOIN dim_area d ON d.area_id = a.area_id WHERE a.rate IS NOT NULL AND b.rate IS NOT NULL")
+
+INDUSTRY_GROWTH_RATE_SQL = _W + (
+    "y AS (SELECT industry_code, " + _YEAR + " AS year, avg(employed_persons) AS m FROM industry_fact "
+    "WHERE year_month >= '2022-01' GROUP BY 1, 2),\n"
+    "g AS (SELECT c.industry_code, (c.m - p.m) * 100.0 / p.m AS growth FROM y c JOIN y p "
+    "ON p.industry_code = c.industry_code AND p.year = c.year - 1 WHERE p.m > 0),\n"
+    "a AS (SELECT industry_code, avg(growth) AS avg_growth_rate, count(*) AS years_measured FROM g "
+    "GROUP BY 1 HAVING count(*) >= 2)\n"
+    "SELECT a.industry_code, d.industry_name, avg_growth_rate, years_measured, "
+    + _bands_sql("avg_growth_rate", GROWTH_BANDS, "decline")
+    + " AS growth_status FROM a LEFT JOIN dim_industry d USING (industry_code) "
+    "ORDER BY avg_growth_rate DESC, industry_code LIMIT 10")
+
+EMPLOYMENT_HEALTH_BANDS_SQL = _W + (
+    "s AS (SELECT area_id, avg(unemployment_rate) AS avg_rate, avg(employed_persons) AS avg_employed, "
+    "coalesce(stddev_pop(unemployment_rate), 0) AS rate_volatility FROM survey_fact "
+    "WHERE year_month >= '2020-01' GROUP BY 1)\n"
+    "SELECT s.area_id, d.area_name, avg_rate, avg_employed, rate_volatility, "
+    + _bands_sql("avg_rate", HEALTH_BANDS, "watch")
+    + " AS employment_health FROM s LEFT JOIN dim_area d USING (area_id)")
+
+SEASONAL_MONTH_PROFILE_SQL = _W + (
+    "m AS (SELECT CAST(substr(year_month, 6, 2) AS INTEGER) AS month, avg(employed_persons) AS avg_employed, "
+    "avg(unemployment_rate) AS avg_rate FROM survey_fact WHERE year_month >= '2020-01' GROUP BY 1)\n"
+    "SELECT month, avg_employed, avg_rate, CASE WHEN month IN (3, 4, 9, 10) THEN 'peak' "
+    "WHEN month IN (1, 2, 12) THEN 'slack' ELSE 'normal' END AS seasonal_pattern FROM m")
+
+INSURANCE_COVERAGE_TREND_SQL = _W + (
+    "y AS (SELECT area_id, " + _YEAR + " AS year, avg(insured_count) AS m FROM insurance_fact "
+    "WHERE year_month >= '2020-01' GROUP BY 1, 2),\n"
+    "g AS (SELECT c.area_id, c.m, (c.m - p.m) * 100.0 / p.m AS growth FROM y c JOIN y p "
+    "ON p.area_id = c.area_id AND p.year = c.year - 1 WHERE p.m > 0),\n"
+    "a AS (SELECT area_id, avg(m) AS avg_insured_count, avg(growth) AS avg_growth_rate, count(*) AS years "
+    "FROM g GROUP BY 1 HAVING count(*) >= 2)\n"
+    "SELECT a.area_id, d.area_name, avg_insured_count, avg_growth_rate, years, "
+    + _bands_sql("avg_growth_rate", TREND_BANDS, "fast decrease")
+    + " AS trend_status FROM a LEFT JOIN dim_area d USING (area_id)")
+
+
+def _share_sql(fact: str, cat: str, start: str, target_cond: str) -> str:
+    return (
+        f"m AS (SELECT area_id, {cat}, avg(employed_count) AS m FROM {fact} "
+        f"WHERE year_month >= '{start}' GROUP BY 1, 2),\n"
+        f"t AS (SELECT area_id, sum(m) AS total FROM m GROUP BY 1),\n"
+        f"s AS (SELECT area_id, sum(m) AS target FROM m WHERE {target_cond} GROUP BY 1),\n"
+        "j AS (SELECT s.area_id, s.target, t.total, s.target * 100.0 / t.total AS share "
+        "FROM s JOIN t USING (area_id) WHERE t.total > 0)\n")
+
+
+YOUTH_EMPLOYMENT_SHARE_SQL = _W + _share_sql("age_fact", "age_group_id", "2023-01", "age_group_id = 2") + (
+    "SELECT j.area_id, d.area_name, c.name AS band_name, j.target AS avg_employed, j.share AS employment_share, "
+    + _bands_sql("j.share", YOUTH_BANDS, "weak") + " AS youth_status FROM j LEFT JOIN dim_area d USING (area_id) "
+    "LEFT JOIN dim_codes c ON c.domain = 'age' AND c.code = 2")
+
+TERTIARY_EMPLOYMENT_SHARE_SQL = _W + _share_sql("education_fact", "education_id", "2023-01", "education_id = 4") + (
+    "SELECT j.area_id, d.area_name, c.name AS education_name, j.target AS avg_employed, "
+    "j.share AS employment_share, "
+    + _bands_sql("j.share", TERTIARY_BANDS, "low") + " AS education_status FROM j LEFT JOIN dim_area d USING (area_id) "
+    "LEFT JOIN dim_codes c ON c.domain = 'education' AND c.code = 4")
+
+SENIOR_EMPLOYMENT_SHARE_SQL = _W + _share_sql("age_fact", "age_group_id", "2023-01", "age_group_id >= 5") + (
+    "SELECT j.area_id, d.area_name, j.target AS senior_employed, j.total AS total_employed, "
+    "j.share AS senior_share, "
+    + _bands_sql("j.share", SENIOR_BANDS, "low") + " AS senior_status FROM j LEFT JOIN dim_area d USING (area_id)")
+
+EDUCATION_GROWTH_TREND_SQL = _W + (
+    "y AS (SELECT education_id, " + _YEAR + " AS year, avg(employed_count) AS m FROM education_fact "
+    "WHERE year_month >= '2020-01' GROUP BY 1, 2),\n"
+    "g AS (SELECT c.education_id, (c.m - p.m) * 100.0 / p.m AS growth FROM y c JOIN y p "
+    "ON p.education_id = c.education_id AND p.year = c.year - 1 WHERE p.m > 0),\n"
+    "a AS (SELECT education_id, avg(growth) AS avg_growth_rate, count(*) AS years_measured FROM g "
+    "GROUP BY 1 HAVING count(*) >= 2)\n"
+    "SELECT a.education_id, c.name AS education_name, avg_growth_rate, years_measured, "
+    + _bands_sql("avg_growth_rate", TREND_BANDS, "fast decrease")
+    + " AS trend_status FROM a LEFT JOIN dim_codes c ON c.domain = 'education' AND c.code = a.education_id")
+
+INSURANCE_INFLOW_VITALITY_SQL = _W + (
+    "a AS (SELECT area_id, avg(insured_count) AS avg_insured, avg(new_insured) AS avg_new_insured, "
+    "avg(new_insured * 100.0 / insured_count) AS avg_new_ratio, count(*) AS months FROM insurance_fact "
+    "WHERE year_month >= '2023-01' AND insured_count > 0 GROUP BY 1 HAVING count(*) >= 6)\n"
+    "SELECT a.area_id, d.area_name, avg_insured, avg_new_insured, avg_new_ratio, months, "
+    + _bands_sql("avg_new_ratio", VITALITY_BANDS, "weak")
+    + " AS market_vitality FROM a LEFT JOIN dim_area d USING (area_id)")

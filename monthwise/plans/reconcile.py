@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.text import clean_label, parse_number, period_year_month, thousands_exact
+from monthwise.plans.cells import LABEL_SQL, NUMBER_SQL, YEAR_MONTH_SQL
 from monthwise.operators.latest import latest_per_key
 from monthwise.operators.ranking import top_k
 from monthwise.plans.dimensions import area_dimension, province_lookup
-from monthwise.plans.facts import SURVEY_THOUSANDS, age_fact, education_fact, industry_fact, survey_fact
+from monthwise.plans.facts import FACT_CTES_SQL, SURVEY_THOUSANDS, age_fact, education_fact, industry_fact, survey_fact
 from monthwise.plans.indicators import with_area_names
 from monthwise.sources.tables import Tables
 
@@ -129,3 +130,61 @@ def reconcile_province_totals(spark, base_dir: str) -> DataFrame:
     return both.select(
         "province_id", "year_month", "reported", "summed", diff.alias("difference"),
         F.try_divide(F.abs(diff) * F.lit(100.0), F.col("reported")).alias("difference_pct"))
+
+
+# Reference SQL (DuckDB): detail sums joined to the survey total.
+def _reconcile_sql(detail_fact: str, measure: str) -> str:
+    return ("WITH " + FACT_CTES_SQL + ",\n"
+            f"ds AS (SELECT area_id, year_month, CAST(sum({measure}) AS BIGINT) AS detail_sum FROM {detail_fact} "
+            "GROUP BY 1, 2),\n"
+            "p AS (SELECT s.area_id, s.year_month, s.employed_persons AS total_employed, ds.detail_sum "
+            "FROM survey_fact s JOIN ds ON ds.area_id = s.area_id AND ds.year_month = s.year_month)\n")
+
+
+def _worst_sql(detail_fact: str, measure: str) -> str:
+    return (_reconcile_sql(detail_fact, measure)
+            + "SELECT p.area_id, d.area_name, p.year_month, total_employed, detail_sum, "
+            "total_employed - detail_sum AS difference, "
+            "abs(total_employed - detail_sum) * 100.0 / NULLIF(total_employed, 0) AS difference_pct "
+            "FROM p LEFT JOIN dim_area d USING (area_id) "
+            "WHERE total_employed IS NOT NULL AND total_employed - detail_sum <> 0 "
+            "ORDER BY difference_pct DESC NULLS LAST, year_month DESC, area_id LIMIT 50")
+
+
+RECONCILE_INDUSTRY_TOTAL_SQL = _worst_sql("industry_fact", "employed_persons")
+RECONCILE_EDUCATION_TOTAL_SQL = _worst_sql("education_fact", "employed_count")
+RECONCILE_AGE_TOTAL_SQL = _worst_sql("age_fact", "employed_count")
+
+
+def _summary_branch(name: str, detail_fact: str, measure: str) -> str:
+    return (f"SELECT '{name}' AS comparison, count(*) AS total_records, "
+            "count(CASE WHEN pct < 1 THEN 1 END) AS within_1_pct, count(CASE WHEN pct < 5 THEN 1 END) AS within_5_pct, "
+            "count(CASE WHEN pct >= 5 THEN 1 END) AS over_5_pct, avg(pct) AS avg_diff_pct, max(pct) AS max_diff_pct "
+            f"FROM (SELECT abs(s.employed_persons - ds.detail_sum) * 100.0 / NULLIF(s.employed_persons, 0) AS pct "
+            f"FROM survey_fact s JOIN (SELECT area_id, year_month, sum({measure}) AS detail_sum FROM {detail_fact} "
+            "GROUP BY 1, 2) ds ON ds.area_id = s.area_id AND ds.year_month = s.year_month)")
+
+
+RECONCILE_SUMMARY_SQL = ("WITH " + FACT_CTES_SQL + "\n" + " UNION ALL ".join([
+    _summary_branch("Industry vs Unemployment", "industry_fact", "employed_persons"),
+    _summary_branch("Education vs Unemployment", "education_fact", "employed_count"),
+    _summary_branch("Age vs Unemployment", "age_fact", "employed_count"),
+]))
+
+RECONCILE_PROVINCE_TOTALS_SQL = (
+    "WITH " + FACT_CTES_SQL + ",\n"
+    "rp AS (SELECT pa.province_id, " + YEAR_MONTH_SQL.replace("{c}", "period_text") + " AS year_month, "
+    + NUMBER_SQL.replace("{c}", "value_text") + " AS value, loaded_at FROM survey_cells sc "
+    "JOIN province_alias pa ON pa.alias = " + LABEL_SQL.replace("{c}", "sc.region_label") + " "
+    "WHERE sc.area_code IS NULL AND " + LABEL_SQL.replace("{c}", "sc.metric_label")
+    + " = 'Employed (thousand persons)'),\n"
+    "rl AS (SELECT province_id, year_month, max(value) AS value FROM (SELECT *, max(loaded_at) OVER "
+    "(PARTITION BY province_id, year_month) AS last_load FROM rp WHERE year_month IS NOT NULL) "
+    "WHERE loaded_at = last_load GROUP BY 1, 2),\n"
+    "reported AS (SELECT province_id, year_month, CAST(trunc(CAST(value AS DECIMAL(27,9)) * 1000) AS BIGINT) AS reported "
+    "FROM rl WHERE value IS NOT NULL),\n"
+    "summed AS (SELECT d.province_id, s.year_month, CAST(sum(s.employed_persons) AS BIGINT) AS summed "
+    "FROM survey_fact s JOIN dim_area d USING (area_id) WHERE d.province_id IS NOT NULL GROUP BY 1, 2)\n"
+    "SELECT r.province_id, r.year_month, reported, summed, reported - summed AS difference, "
+    "abs(reported - summed) * 100.0 / NULLIF(reported, 0) AS difference_pct FROM reported r JOIN summed s "
+    "ON s.province_id = r.province_id AND s.year_month = r.year_month")

@@ -16,6 +16,11 @@ DEFAULT_CONF = {
     "spark.sql.legacy.javaCharsets": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # overwrite only the partitions a write touches (per-year fact upserts)
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # streaming state (one row per cell or area-month) lives in RocksDB, off-heap
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

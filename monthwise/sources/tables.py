@@ -7,7 +7,7 @@ produce empty, typed facts instead of failing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
@@ -68,21 +68,30 @@ class Tables:
     job that uses a table twice plans one scan and Spark can reuse exchanges).
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, paths: dict[str, str] | None = None,
+                 filters: dict[str, Column] | None = None, frames: dict[str, DataFrame] | None = None):
+        """``paths`` relocates single tables; ``filters`` restricts a table's rows
+        (e.g. to deliveries loaded before a cutoff); ``frames`` supplies tables
+        as ready DataFrames."""
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
-        self._frames: dict[str, DataFrame] = {}
+        self.paths = dict(paths or {})
+        self.filters = dict(filters or {})
+        self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def path(self, name: str) -> str:
-        return f"{self.base_dir}/{name}.parquet"
+        return self.paths.get(name, f"{self.base_dir}/{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             schema = RAW_SCHEMAS.get(name)
             if schema is None:
-                self._frames[name] = self.spark.read.parquet(self.path(name))
+                df = self.spark.read.parquet(self.path(name))
             else:
-                self._frames[name] = optional_source(self.spark, self.path(name), schema)
+                df = optional_source(self.spark, self.path(name), schema)
+            if name in self.filters:
+                df = df.filter(self.filters[name])
+            self._frames[name] = df
         return self._frames[name]
 
     def has(self, name: str) -> bool:

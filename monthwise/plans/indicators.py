@@ -117,11 +117,13 @@ def growth_contribution(fact: DataFrame, names: DataFrame, start: str = "2020-01
         F.count(F.lit(1)).alias("observations"),
         F.avg("growth").alias("avg_employment_change"),
         F.sum("growth").alias("total_employment_change")).filter(F.col("observations") >= min_obs)
-    best = top_k(per_code, [F.col("total_employment_change").desc(), F.col("industry_code")], k)
+    # totals rounded to 1e-6 persons for ordering, so float summation order cannot split a tie
+    order = [F.round("total_employment_change", 6).desc(), F.col("industry_code")]
+    best = top_k(per_code, order, k)
     return (best.join(names, "industry_code", "left")
             .select("industry_code", "industry_name", "observations", "avg_employment_change",
                     "total_employment_change")
-            .orderBy(F.col("total_employment_change").desc(), "industry_code"))
+            .orderBy(*order))
 
 
 def industry_growth_contribution(spark, base_dir: str, start: str = "2020-01",
@@ -150,10 +152,11 @@ def industry_growth_rate(spark, base_dir: str, start: str = "2022-01", min_years
     t = Tables(spark, base_dir)
     per_code = category_growth(industry_fact(t), "industry_code", "employed_persons", start, min_years)
     per_code = per_code.withColumn("growth_status", case_bands("avg_growth_rate", GROWTH_BANDS, "decline"))
-    best = top_k(per_code, [F.col("avg_growth_rate").desc(), F.col("industry_code")], k)
+    order = [F.round("avg_growth_rate", 9).desc(), F.col("industry_code")]
+    best = top_k(per_code, order, k)
     return (best.join(industry_dimension(t), "industry_code", "left")
             .select("industry_code", "industry_name", "avg_growth_rate", "years_measured", "growth_status")
-            .orderBy(F.col("avg_growth_rate").desc(), "industry_code"))
+            .orderBy(*order))
 
 
 def education_growth_trend(spark, base_dir: str, start: str = "2020-01", min_years: int = 2) -> DataFrame:
@@ -363,7 +366,7 @@ INDUSTRY_GROWTH_CONTRIBUTION_SQL = _W + (
     "sum(change) AS total_employment_change FROM ch GROUP BY 1 HAVING count(*) >= 10)\n"
     "SELECT a.industry_code, d.industry_name, a.observations, a.avg_employment_change, a.total_employment_change "
     "FROM agg a LEFT JOIN dim_industry d USING (industry_code) "
-    "ORDER BY total_employment_change DESC, industry_code LIMIT 5")
+    "ORDER BY round(total_employment_change, 6) DESC, industry_code LIMIT 5")
 
 RATE_VOLATILITY_BANDS_SQL = _W + (
     "s AS (SELECT area_id, avg(unemployment_rate) AS avg_rate, coalesce(stddev_pop(unemployment_rate), 0) AS std_rate, "
@@ -419,7 +422,7 @@ INDUSTRY_GROWTH_RATE_SQL = _W + (
     "SELECT a.industry_code, d.industry_name, avg_growth_rate, years_measured, "
     + _bands_sql("avg_growth_rate", GROWTH_BANDS, "decline")
     + " AS growth_status FROM a LEFT JOIN dim_industry d USING (industry_code) "
-    "ORDER BY avg_growth_rate DESC, industry_code LIMIT 10")
+    "ORDER BY round(avg_growth_rate, 9) DESC, industry_code LIMIT 10")
 
 EMPLOYMENT_HEALTH_BANDS_SQL = _W + (
     "s AS (SELECT area_id, avg(unemployment_rate) AS avg_rate, avg(employed_persons) AS avg_employed, "

@@ -101,7 +101,9 @@ def top_rate_movers_by_province(spark, base_dir: str, year_a: int = 2019, year_b
     per_area = per_area.filter(F.col("rate_a").isNotNull() & F.col("rate_b").isNotNull())
     dim = area_dimension(t).filter(F.col("province_id").isNotNull()).select("area_id", "area_name", "province_id")
     moved = per_area.join(dim, "area_id").withColumn("rise", F.col("rate_b") - F.col("rate_a"))
-    ranked = rank_within(moved, ["province_id"], [F.col("rise").desc(), F.col("area_id")])
+    # rank on the rise rounded to 1e-9: means summed in a different order differ
+    # in the last bits, and an exact tie must fall to the area id
+    ranked = rank_within(moved, ["province_id"], [F.round("rise", 9).desc(), F.col("area_id")])
     return (ranked.filter(F.col("rank") <= k)
             .select("province_id", F.col("rank").cast("int"), "area_id", "area_name", "rate_a", "rate_b", "rise"))
 
@@ -189,7 +191,8 @@ TOP_RATE_MOVERS_BY_PROVINCE_SQL = _W + (
     "b AS (SELECT area_id, avg(unemployment_rate) AS r FROM survey_fact WHERE " + _YEAR + " = 2024 GROUP BY 1),\n"
     "m AS (SELECT d.province_id, a.area_id, d.area_name, a.r AS rate_a, b.r AS rate_b, b.r - a.r AS rise "
     "FROM a JOIN b USING (area_id) JOIN dim_area d ON d.area_id = a.area_id WHERE d.province_id IS NOT NULL),\n"
-    "r AS (SELECT *, CAST(row_number() OVER (PARTITION BY province_id ORDER BY rise DESC, area_id) AS INTEGER) AS rank FROM m)\n"
+    "r AS (SELECT *, CAST(row_number() OVER (PARTITION BY province_id ORDER BY round(rise, 9) DESC, area_id) AS INTEGER) "
+    "AS rank FROM m)\n"
     "SELECT province_id, rank, area_id, area_name, rate_a, rate_b, rise FROM r WHERE rank <= 3")
 
 AREA_ANNUAL_SUMMARY_SQL = _W + (

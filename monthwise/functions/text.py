@@ -29,30 +29,35 @@ def clean_label(c: Column | str) -> Column:
     return F.trim(F.regexp_replace(_col(c), r"\s+", " "))
 
 
+def _period_head(c: Column | str) -> tuple[Column, Column, Column]:
+    """(year text, month int, is-valid) of a raw period text.
+
+    One regular-expression match per row: the whole match ('2017.1',
+    '2023년01') is shared by the three parts, so code generation evaluates it
+    once (common subexpression), and the parts are plain substrings.
+    """
+    head = F.regexp_extract(F.trim(_col(c)), PERIOD_PATTERN, 0)
+    year = F.substring(head, 1, 4)
+    month = F.substring(head, 6, 2).try_cast("int")
+    return year, month, (head != "") & month.between(1, 12)
+
+
 def period_year(c: Column | str) -> Column:
     """Year of a raw period text, NULL when the text is not a valid period."""
-    text = F.trim(_col(c))
-    year = F.regexp_extract(text, PERIOD_PATTERN, 1)
-    month = F.regexp_extract(text, PERIOD_PATTERN, 2)
-    ok = (year != "") & month.try_cast("int").between(1, 12)
+    year, _, ok = _period_head(c)
     return F.when(ok, year.try_cast("int"))
 
 
 def period_month(c: Column | str) -> Column:
     """Month (1-12) of a raw period text, NULL when not a valid period."""
-    text = F.trim(_col(c))
-    month = F.regexp_extract(text, PERIOD_PATTERN, 2)
-    ok = (month != "") & month.try_cast("int").between(1, 12)
-    return F.when(ok, month.try_cast("int"))
+    _, month, ok = _period_head(c)
+    return F.when(ok, month)
 
 
 def period_year_month(c: Column | str) -> Column:
     """Canonical 'yyyy-MM' of '2017.1', '2017.01', '2017.01 M', '2023년01월'."""
-    text = F.trim(_col(c))
-    year = F.regexp_extract(text, PERIOD_PATTERN, 1)
-    month = F.regexp_extract(text, PERIOD_PATTERN, 2)
-    ok = (year != "") & month.try_cast("int").between(1, 12)
-    return F.when(ok, F.concat(year, F.lit("-"), F.lpad(month.try_cast("int").cast("string"), 2, "0")))
+    year, month, ok = _period_head(c)
+    return F.when(ok, F.concat(year, F.lit("-"), F.lpad(month.cast("string"), 2, "0")))
 
 
 def year_of(year_month: Column | str) -> Column:
@@ -66,7 +71,7 @@ def month_of(year_month: Column | str) -> Column:
 
 
 def _number_text(c: Column | str) -> Column:
-    return F.regexp_replace(F.trim(_col(c)), ",", "")
+    return F.replace(F.trim(_col(c)), F.lit(","), F.lit(""))
 
 
 def parse_number(c: Column | str) -> Column:

@@ -20,6 +20,7 @@ from monthwise.plans.cells import (
     area_ids,
     clean_feed_cells,
     staged_insurance,
+    valid_cell_rows,
 )
 from monthwise.plans.dimensions import DIMENSION_CTES_SQL
 from monthwise.sources.tables import Tables
@@ -80,11 +81,16 @@ def ingest_survey_facts(spark, base_dir: str) -> DataFrame:
 
 def industry_cells_latest(tables: Tables) -> DataFrame:
     """Latest cell per (area, industry code, month); a code delivered under two
-    names collapses to the newest delivery, largest value on ties."""
-    cells = clean_feed_cells(tables, ["industry"])
-    coded = (cells.withColumn("industry_code", industry_code("label"))
+    names collapses to the newest delivery, largest value on ties.
+
+    Taking the newest rows per label and then the newest labels per code gives
+    the rows at the newest load time of the code and their largest non-null
+    value, so one latest-wins step keyed by the code computes the same.
+    """
+    rows = valid_cell_rows(tables, ["industry"])
+    coded = (rows.withColumn("industry_code", industry_code("label"))
              .filter(F.col("industry_code").isNotNull()))
-    latest = latest_per_key(coded, ["area_id", "industry_code", "year_month"])
+    latest = latest_per_key(coded, ["area_id", "industry_code", "year_month"], cluster_by=CELL_CLUSTER)
     return latest.select("area_id", "industry_code", "year_month",
                          thousands_exact("value").alias("employed_persons"))
 

@@ -24,7 +24,7 @@ from monthwise.functions.text import month_of, year_of
 from monthwise.operators.persist import materialize
 from monthwise.operators.position import contiguous_fold, global_positions
 from monthwise.plans.dimensions import area_dimension
-from monthwise.plans.facts import age_fact, education_fact, insurance_fact, population_fact, survey_fact
+from monthwise.plans.facts import FACT_CTES_SQL, age_fact, education_fact, insurance_fact, population_fact, survey_fact
 from monthwise.session import fresh_dir
 from monthwise.sources.tables import Tables
 
@@ -362,3 +362,51 @@ def pca_projection(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
     return arr.select("area_id", F.col("p")[0].alias("pc1"), F.col("p")[1].alias("pc2"))
 
 
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the deterministic steps, over the raw tables.
+_MART_CTE = (
+    "age_s AS (SELECT area_id, year_month, sum(CASE WHEN age_group_id IN (1, 2) THEN employed_count END) "
+    "AS youth_employed, sum(employed_count) AS age_total FROM age_fact GROUP BY 1, 2),\n"
+    "edu_s AS (SELECT area_id, year_month, sum(CASE WHEN education_id = 4 THEN employed_count END) "
+    "AS college_employed, sum(employed_count) AS edu_total FROM education_fact GROUP BY 1, 2),\n"
+    "mart AS (SELECT s.area_id, d.area_name, s.year_month, s.unemployment_rate, p.total_pop, i.insured_count, "
+    "i.new_insured, i.terminated_insured, CAST(a.youth_employed AS BIGINT) AS youth_employed, "
+    "CAST(e.college_employed AS BIGINT) AS college_employed, "
+    "CAST(s.labor_force AS DOUBLE) / NULLIF(p.total_pop, 0) AS labor_force_ratio, "
+    "CAST(s.employed_persons AS DOUBLE) / NULLIF(p.total_pop, 0) AS employment_ratio, "
+    "CAST(i.insured_count AS DOUBLE) / NULLIF(s.employed_persons, 0) AS insurance_coverage_rate, "
+    "CAST(a.youth_employed AS DOUBLE) / NULLIF(a.age_total, 0) AS youth_employment_rate, "
+    "CAST(e.college_employed AS DOUBLE) / NULLIF(e.edu_total, 0) AS college_employment_rate, "
+    "CAST(i.new_insured + i.terminated_insured AS DOUBLE) / NULLIF(i.insured_count, 0) AS turnover_rate, "
+    "CAST(substr(s.year_month, 1, 4) AS INTEGER) AS year, CAST(substr(s.year_month, 6, 2) AS INTEGER) AS month "
+    "FROM survey_fact s JOIN dim_area d ON d.area_id = s.area_id "
+    "JOIN population_fact p ON p.area_id = s.area_id AND p.year_month = s.year_month "
+    "LEFT JOIN insurance_fact i ON i.area_id = s.area_id AND i.year_month = s.year_month "
+    "LEFT JOIN age_s a ON a.area_id = s.area_id AND a.year_month = s.year_month "
+    "LEFT JOIN edu_s e ON e.area_id = s.area_id AND e.year_month = s.year_month WHERE p.total_pop > 0)")
+MART_SQL_HEAD = "WITH " + FACT_CTES_SQL + ",\n" + _MART_CTE
+FEATURE_MART_SQL = MART_SQL_HEAD + "\nSELECT * FROM mart"
+
+_SPLIT_CTE = (
+    ",\nc AS (SELECT * FROM mart WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in [TARGET, *FEATURES]) + "),\n"
+    "r AS (SELECT area_id, year_month, row_number() OVER (ORDER BY year_month, area_id) - 1 AS position, "
+    "count(*) OVER () AS n FROM c),\n"
+    "sp AS (SELECT area_id, year_month, CAST(position AS BIGINT) AS position, "
+    "CASE WHEN position < floor(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM r)")
+TEMPORAL_SPLIT_SQL = MART_SQL_HEAD + _SPLIT_CTE + "\nSELECT * FROM sp"
+CONTIGUOUS_FOLDS_SQL = MART_SQL_HEAD + _SPLIT_CTE + (
+    ",\ntr AS (SELECT *, count(*) OVER () AS m FROM sp WHERE split = 'train'),\n"
+    "qr AS (SELECT *, m // 5 AS q, m % 5 AS rem FROM tr)\n"
+    "SELECT area_id, year_month, CAST(CASE WHEN position < rem * (q + 1) THEN position // (q + 1) "
+    "ELSE rem + (position - rem * (q + 1)) // q END AS INTEGER) AS fold FROM qr")
+
+_PROFILE_CTE = (
+    ",\nprof AS (SELECT area_id, area_name, " + ", ".join(f"avg({c}) AS {c}" for c in PROFILE_COLUMNS)
+    + " FROM mart GROUP BY area_id, area_name HAVING "
+    + " AND ".join(f"avg({c}) IS NOT NULL" for c in PROFILE_COLUMNS) + ")")
+AREA_INDICATOR_PROFILE_SQL = MART_SQL_HEAD + _PROFILE_CTE + "\nSELECT * FROM prof"
+STANDARDIZE_PROFILE_SQL = MART_SQL_HEAD + _PROFILE_CTE + "\nSELECT area_id, " + ", ".join(
+    f"CASE WHEN coalesce(stddev_pop({c}) OVER (), 0) = 0 THEN 0.0 "
+    f"ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS {c}" for c in PROFILE_COLUMNS) + " FROM prof"

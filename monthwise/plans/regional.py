@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.text import year_of
-from monthwise.operators.ranking import rank_within
+from monthwise.operators.ranking import top_k_per_group
 from monthwise.plans.dimensions import area_dimension
 from monthwise.plans.facts import FACT_CTES_SQL, industry_fact, insurance_fact, population_fact, survey_fact
 from monthwise.sources.tables import Tables
@@ -103,8 +103,9 @@ def top_rate_movers_by_province(spark, base_dir: str, year_a: int = 2019, year_b
     moved = per_area.join(dim, "area_id").withColumn("rise", F.col("rate_b") - F.col("rate_a"))
     # rank on the rise rounded to 1e-9: means summed in a different order differ
     # in the last bits, and an exact tie must fall to the area id
-    ranked = rank_within(moved, ["province_id"], [F.round("rise", 9).desc(), F.col("area_id")])
-    return (ranked.filter(F.col("rank") <= k)
+    ranked = top_k_per_group(moved, ["province_id"], [F.round("rise", 9).desc(), F.col("area_id")], k,
+                             spread_by="area_id")
+    return (ranked
             .select("province_id", F.col("rank").cast("int"), "area_id", "area_name", "rate_a", "rate_b", "rise"))
 
 

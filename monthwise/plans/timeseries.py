@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthwise.plans.ml import feature_mart
+from monthwise.plans.ml import MART_SQL_HEAD, feature_mart
 
 
 def rate_series(mart: DataFrame) -> DataFrame:
@@ -58,3 +58,18 @@ def seasonal_decompose(spark: SparkSession, base_dir: str) -> DataFrame:
     """Additive decomposition of the national rate series, period 12."""
     series = national_rate_series(spark, base_dir)
     return additive_decomposition(series, "year_month", "mean_rate", 12)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables.
+_SERIES_CTE = (MART_SQL_HEAD + ",\nseries AS (SELECT year_month, CAST(year_month || '-01' AS DATE) AS period_date, "
+               "avg(unemployment_rate) AS mean_rate FROM mart GROUP BY year_month)")
+NATIONAL_RATE_SERIES_SQL = _SERIES_CTE + "\nSELECT * FROM series"
+SEASONAL_DECOMPOSE_SQL = _SERIES_CTE + (
+    ",\npos AS (SELECT year_month, mean_rate AS x, row_number() OVER (ORDER BY year_month) - 1 AS t FROM series),\n"
+    "tr AS (SELECT *, CASE WHEN count(x) OVER (ORDER BY t ROWS BETWEEN 6 PRECEDING AND 6 FOLLOWING) = 13 "
+    "THEN (sum(x) OVER (ORDER BY t ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING) "
+    "+ 0.5 * (lag(x, 6) OVER (ORDER BY t) + lead(x, 6) OVER (ORDER BY t))) / 12 END AS trend FROM pos),\n"
+    "ph AS (SELECT t % 12 AS phase, avg(x - trend) AS pm FROM tr GROUP BY 1)\n"
+    "SELECT tr.year_month, tr.x AS observed, tr.trend, ph.pm - (SELECT avg(pm) FROM ph) AS seasonal, "
+    "tr.x - tr.trend - (ph.pm - (SELECT avg(pm) FROM ph)) AS resid FROM tr JOIN ph ON ph.phase = tr.t % 12")

@@ -5,6 +5,7 @@ TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1.
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -56,6 +57,8 @@ def run_duckdb(sql: str, base_dir: str):
 def _cell(x):
     if x is None or x is pd.NA or x is pd.NaT:
         return None
+    if isinstance(x, dt.date) and not isinstance(x, dt.datetime):
+        return pd.Timestamp(x)
     if isinstance(x, (int, float)) and not isinstance(x, bool) and float(x).is_integer() and abs(x) < 2**53:
         return float(x)
     if isinstance(x, float):

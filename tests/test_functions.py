@@ -80,3 +80,18 @@ def test_positions_and_folds(spark):
     assert [(p[1], p[2]) for p in pos] == sorted(rows)
     folds = spark.range(12).select(contiguous_fold(F.col("id"), 12, 5).alias("f")).collect()
     assert [r["f"] for r in folds] == [0, 0, 0, 1, 1, 1, 2, 2, 3, 3, 4, 4]
+
+
+def test_top_k_per_group_equals_single_window(spark):
+    from pyspark.sql import Window
+
+    from monthwise.operators.ranking import top_k_per_group
+
+    # made-up rows: one hot group with most rows, ties broken by id
+    rows = [("hot", i, float(i % 37)) for i in range(2000)] + [("cold", i, float(i)) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, id int, v double")
+    order = [F.col("v").desc(), F.col("id")]
+    got = sorted(tuple(r) for r in top_k_per_group(df, ["g"], order, 3, "id", buckets=8).collect())
+    w = Window.partitionBy("g").orderBy(*order)
+    want = sorted(tuple(r) for r in df.withColumn("rank", F.row_number().over(w)).filter("rank <= 3").collect())
+    assert got == want

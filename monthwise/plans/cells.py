@@ -21,7 +21,7 @@ from monthwise.functions.text import (
     period_year_month,
 )
 from monthwise.operators.latest import latest_per_key
-from monthwise.sources.tables import Tables
+from monthwise.sources.tables import Tables, as_tables
 
 # Label column of each single-value feed; the feed name is the table name without "_cells".
 LABEL_COLUMNS = {
@@ -87,7 +87,7 @@ def clean_cells(spark, base_dir: str) -> DataFrame:
     """Parse every single-value feed cell into area, month, label and number,
     keeping the latest delivery of each cell. Total, sub-header and unknown-area
     rows drop out because their area code matches no registered area."""
-    return clean_feed_cells(Tables(spark, base_dir))
+    return clean_feed_cells(as_tables(spark, base_dir))
 
 
 def staged_insurance(tables: Tables) -> DataFrame:
@@ -130,7 +130,7 @@ def quarantine_counts(routed: DataFrame) -> DataFrame:
 
 def quarantine_rejected_cells(spark, base_dir: str) -> DataFrame:
     """Count feed rows that do not reach clean cells, by feed and reason."""
-    return quarantine_counts(routed_rows(Tables(spark, base_dir)))
+    return quarantine_counts(routed_rows(as_tables(spark, base_dir)))
 
 
 def write_quarantine(routed: DataFrame, path: str) -> None:

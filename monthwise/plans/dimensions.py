@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.text import clean_label, industry_code, industry_name
 from monthwise.plans.cells import INDUSTRY_ITEM
-from monthwise.sources.tables import Tables
+from monthwise.sources.tables import Tables, as_tables
 
 
 def province_lookup(tables: Tables) -> DataFrame:
@@ -24,6 +24,9 @@ def area_dimension(tables: Tables) -> DataFrame:
     spelling (trimmed, white space collapsed) resolves through the alias list;
     an unknown spelling leaves the province NULL.
     """
+    stored = tables.stored("dim_area")
+    if stored is not None:
+        return stored
     area = tables["area"].select(
         "area_id", "updated_at",
         F.trim("area_name").alias("area_name"),
@@ -37,11 +40,14 @@ def area_dimension(tables: Tables) -> DataFrame:
 
 def build_area_dimension(spark, base_dir: str) -> DataFrame:
     """Area dimension: current name and province of every registered area."""
-    return area_dimension(Tables(spark, base_dir))
+    return area_dimension(as_tables(spark, base_dir))
 
 
 def industry_dimension(tables: Tables) -> DataFrame:
     """Letter codes A-U with the name seen in most head-count rows (ties: smallest name)."""
+    stored = tables.stored("dim_industry")
+    if stored is not None:
+        return stored
     raw = tables["industry_cells"].filter(F.trim("item_label") == INDUSTRY_ITEM)
     label = clean_label("industry_label")
     named = raw.select(industry_code(label).alias("industry_code"),
@@ -54,7 +60,7 @@ def industry_dimension(tables: Tables) -> DataFrame:
 
 def build_industry_dimension(spark, base_dir: str) -> DataFrame:
     """Industry dimension of letter codes and names as delivered in the industry feed."""
-    return industry_dimension(Tables(spark, base_dir))
+    return industry_dimension(as_tables(spark, base_dir))
 
 
 def code_dimensions(tables: Tables) -> DataFrame:
@@ -65,15 +71,21 @@ def code_dimensions(tables: Tables) -> DataFrame:
 
 def build_code_dimensions(spark, base_dir: str) -> DataFrame:
     """Education-level and age-band dimensions (domain, code, name)."""
-    return code_dimensions(Tables(spark, base_dir))
+    return code_dimensions(as_tables(spark, base_dir))
 
 
 def education_dimension(tables: Tables) -> DataFrame:
+    stored = tables.stored("dim_education")
+    if stored is not None:
+        return stored
     return (code_dimensions(tables).filter(F.col("domain") == "education")
             .select(F.col("code").alias("education_id"), F.col("name").alias("education_name")))
 
 
 def age_dimension(tables: Tables) -> DataFrame:
+    stored = tables.stored("dim_age_group")
+    if stored is not None:
+        return stored
     return (code_dimensions(tables).filter(F.col("domain") == "age")
             .select(F.col("code").alias("age_group_id"), F.col("name").alias("age_group_name")))
 

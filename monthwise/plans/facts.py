@@ -23,7 +23,7 @@ from monthwise.plans.cells import (
     valid_cell_rows,
 )
 from monthwise.plans.dimensions import DIMENSION_CTES_SQL
-from monthwise.sources.tables import Tables
+from monthwise.sources.tables import Tables, as_tables
 
 # Survey metric labels (after white-space cleaning) and the fact column each feeds.
 RATE_LABEL = "Unemployment rate (%)"
@@ -42,6 +42,15 @@ FACT_KEYS = {
     "fact_employment_by_education": ["area_id", "education_id", "year_month"],
     "fact_employment_by_age": ["area_id", "age_group_id", "year_month"],
 }
+FACT_COLUMNS = {
+    "fact_unemployment_monthly": ["area_id", "year_month", "unemployment_rate", "unemployment_level",
+                                  "labor_force", "employed_persons"],
+    "fact_employment_by_industry_monthly": ["area_id", "industry_code", "year_month", "employed_persons"],
+    "fact_population_monthly": ["area_id", "year_month", "total_pop"],
+    "fact_employment_insurance": ["area_id", "year_month", "insured_count", "new_insured", "terminated_insured"],
+    "fact_employment_by_education": ["area_id", "education_id", "year_month", "employed_count"],
+    "fact_employment_by_age": ["area_id", "age_group_id", "year_month", "employed_count"],
+}
 # Mandatory measure of each fact: a key whose measure is NULL is not stored.
 FACT_MEASURES = {
     "fact_unemployment_monthly": "unemployment_rate",
@@ -71,12 +80,15 @@ def survey_cells_wide(tables: Tables) -> DataFrame:
 
 def survey_fact(tables: Tables) -> DataFrame:
     """fact_unemployment_monthly: area-months with a non-null unemployment rate."""
+    stored = tables.stored("fact_unemployment_monthly")
+    if stored is not None:
+        return stored
     return survey_cells_wide(tables).filter(F.col("unemployment_rate").isNotNull())
 
 
 def ingest_survey_facts(spark, base_dir: str) -> DataFrame:
     """Monthly unemployment fact per area from the labour-force survey feed."""
-    return survey_fact(Tables(spark, base_dir))
+    return survey_fact(as_tables(spark, base_dir)).select(*FACT_COLUMNS["fact_unemployment_monthly"])
 
 
 def industry_cells_latest(tables: Tables) -> DataFrame:
@@ -97,12 +109,15 @@ def industry_cells_latest(tables: Tables) -> DataFrame:
 
 def industry_fact(tables: Tables) -> DataFrame:
     """fact_employment_by_industry_monthly."""
+    stored = tables.stored("fact_employment_by_industry_monthly")
+    if stored is not None:
+        return stored
     return industry_cells_latest(tables).filter(F.col("employed_persons").isNotNull())
 
 
 def ingest_industry_facts(spark, base_dir: str) -> DataFrame:
     """Monthly employed persons per area and industry code."""
-    return industry_fact(Tables(spark, base_dir))
+    return industry_fact(as_tables(spark, base_dir)).select(*FACT_COLUMNS["fact_employment_by_industry_monthly"])
 
 
 def population_cells_latest(tables: Tables) -> DataFrame:
@@ -112,12 +127,15 @@ def population_cells_latest(tables: Tables) -> DataFrame:
 
 def population_fact(tables: Tables) -> DataFrame:
     """fact_population_monthly: total resident population, whole persons."""
+    stored = tables.stored("fact_population_monthly")
+    if stored is not None:
+        return stored
     return population_cells_latest(tables).filter(F.col("total_pop").isNotNull())
 
 
 def ingest_population_facts(spark, base_dir: str) -> DataFrame:
     """Monthly resident population per area."""
-    return population_fact(Tables(spark, base_dir))
+    return population_fact(as_tables(spark, base_dir)).select(*FACT_COLUMNS["fact_population_monthly"])
 
 
 def insurance_latest(tables: Tables) -> DataFrame:
@@ -132,6 +150,9 @@ def insurance_latest(tables: Tables) -> DataFrame:
 
 def insurance_fact(tables: Tables) -> DataFrame:
     """fact_employment_insurance: insured stock required, missing flows become 0."""
+    stored = tables.stored("fact_employment_insurance")
+    if stored is not None:
+        return stored
     latest = insurance_latest(tables).filter(F.col("insured_count").isNotNull())
     return latest.select(
         "area_id", "year_month", "insured_count",
@@ -141,7 +162,7 @@ def insurance_fact(tables: Tables) -> DataFrame:
 
 def ingest_insurance_facts(spark, base_dir: str) -> DataFrame:
     """Monthly insured workers, new and terminated insurance per area."""
-    return insurance_fact(Tables(spark, base_dir))
+    return insurance_fact(as_tables(spark, base_dir)).select(*FACT_COLUMNS["fact_employment_insurance"])
 
 
 def _coded_cells(tables: Tables, feed: str, domain: str, id_col: str) -> DataFrame:
@@ -159,12 +180,15 @@ def education_cells_latest(tables: Tables) -> DataFrame:
 
 def education_fact(tables: Tables) -> DataFrame:
     """fact_employment_by_education: the four levels only, no 'Total' row."""
+    stored = tables.stored("fact_employment_by_education")
+    if stored is not None:
+        return stored
     return education_cells_latest(tables).filter(F.col("employed_count").isNotNull())
 
 
 def ingest_education_facts(spark, base_dir: str) -> DataFrame:
     """Monthly employed persons per area and education level."""
-    return education_fact(Tables(spark, base_dir))
+    return education_fact(as_tables(spark, base_dir)).select(*FACT_COLUMNS["fact_employment_by_education"])
 
 
 def age_cells_latest(tables: Tables) -> DataFrame:
@@ -173,12 +197,15 @@ def age_cells_latest(tables: Tables) -> DataFrame:
 
 def age_fact(tables: Tables) -> DataFrame:
     """fact_employment_by_age: the six bands only, overlapping subtotals dropped."""
+    stored = tables.stored("fact_employment_by_age")
+    if stored is not None:
+        return stored
     return age_cells_latest(tables).filter(F.col("employed_count").isNotNull())
 
 
 def ingest_age_facts(spark, base_dir: str) -> DataFrame:
     """Monthly employed persons per area and age band."""
-    return age_fact(Tables(spark, base_dir))
+    return age_fact(as_tables(spark, base_dir)).select(*FACT_COLUMNS["fact_employment_by_age"])
 
 
 FACT_BUILDERS = {

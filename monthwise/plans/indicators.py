@@ -35,7 +35,7 @@ from monthwise.plans.facts import (
     population_fact,
     survey_fact,
 )
-from monthwise.sources.tables import Tables
+from monthwise.sources.tables import Tables, as_tables
 
 # Band rules as (comparison, threshold, label); the first rule that holds wins.
 VOLATILITY_BANDS = [(">", 0.5, "high"), (">", 0.3, "medium")]
@@ -60,11 +60,20 @@ def _pct(num: Column, den: Column) -> Column:
 
 
 def since(df: DataFrame, start: str | None, end: str | None = None) -> DataFrame:
-    """Months in [start, end]; 'yyyy-MM' text order equals time order."""
+    """Months in [start, end]; 'yyyy-MM' text order equals time order.
+
+    A stored fact carries its ``year`` partition column; the matching year
+    bounds are added so that Spark skips the partitions outside the range.
+    """
+    has_year = "year" in df.columns
     if start:
         df = df.filter(F.col("year_month") >= start)
+        if has_year:
+            df = df.filter(F.col("year") >= int(start[:4]))
     if end:
         df = df.filter(F.col("year_month") <= end)
+        if has_year:
+            df = df.filter(F.col("year") <= int(end[:4]))
     return df
 
 
@@ -130,7 +139,7 @@ def industry_growth_contribution(spark, base_dir: str, start: str = "2020-01",
                                  min_obs: int = 10, k: int = 5) -> DataFrame:
     """Industries whose year-over-year change in employed persons, summed over
     areas and years, is largest."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     return growth_contribution(industry_fact(t), industry_dimension(t), start, min_obs, k)
 
 
@@ -149,7 +158,7 @@ def industry_growth_rate(spark, base_dir: str, start: str = "2022-01", min_years
                          k: int = 10) -> DataFrame:
     """Fastest-growing industries by mean year-over-year percent growth of yearly
     mean employment."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     per_code = category_growth(industry_fact(t), "industry_code", "employed_persons", start, min_years)
     per_code = per_code.withColumn("growth_status", case_bands("avg_growth_rate", GROWTH_BANDS, "decline"))
     order = [F.round("avg_growth_rate", 9).desc(), F.col("industry_code")]
@@ -161,7 +170,7 @@ def industry_growth_rate(spark, base_dir: str, start: str = "2022-01", min_years
 
 def education_growth_trend(spark, base_dir: str, start: str = "2020-01", min_years: int = 2) -> DataFrame:
     """Per education level mean yearly percent growth of mean employed persons."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     per_level = category_growth(education_fact(t), "education_id", "employed_count", start, min_years)
     return (per_level.join(F.broadcast(education_dimension(t)), "education_id", "left")
             .select("education_id", "education_name", "avg_growth_rate", "years_measured",
@@ -171,7 +180,7 @@ def education_growth_trend(spark, base_dir: str, start: str = "2020-01", min_yea
 
 def insurance_coverage_trend(spark, base_dir: str, start: str = "2020-01", min_years: int = 2) -> DataFrame:
     """Per area mean insured workers and mean yearly percent growth of insured workers."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     yearly = with_year(since(insurance_fact(t), start)).groupBy("area_id", "year").agg(
         F.avg("insured_count").alias("mean"))
     growth = yearly_growth(yearly, ["area_id"], "year", "mean").filter(F.col("growth").isNotNull())
@@ -188,7 +197,7 @@ def insurance_coverage_trend(spark, base_dir: str, start: str = "2020-01", min_y
 
 def rate_volatility_bands(spark, base_dir: str, start: str = "2020-01") -> DataFrame:
     """Per area mean, population spread and range of the monthly unemployment rate."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     rate = F.col("unemployment_rate")
     per_area = since(survey_fact(t), start).groupBy("area_id").agg(
         F.avg(rate).alias("avg_rate"),
@@ -202,7 +211,7 @@ def rate_volatility_bands(spark, base_dir: str, start: str = "2020-01") -> DataF
 def employment_health_bands(spark, base_dir: str, start: str = "2020-01") -> DataFrame:
     """Per area mean rate, mean employed persons and rate volatility, with a
     lower-is-better health band."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     rate = F.col("unemployment_rate")
     per_area = since(survey_fact(t), start).groupBy("area_id").agg(
         F.avg(rate).alias("avg_rate"),
@@ -215,7 +224,7 @@ def employment_health_bands(spark, base_dir: str, start: str = "2020-01") -> Dat
 
 def seasonal_month_profile(spark, base_dir: str, start: str = "2020-01") -> DataFrame:
     """Per calendar month mean employed persons and mean rate over all area-month rows."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     per_month = (since(survey_fact(t), start).withColumn("month", month_of("year_month"))
                  .groupBy("month").agg(F.avg("employed_persons").alias("avg_employed"),
                                        F.avg("unemployment_rate").alias("avg_rate")))
@@ -229,7 +238,7 @@ def seasonal_month_profile(spark, base_dir: str, start: str = "2020-01") -> Data
 
 def industry_diversification_index(spark, base_dir: str, start: str = "2023-01") -> DataFrame:
     """Per area one minus the concentration of employment across industries."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     means = level_means(industry_fact(t), ["area_id", "industry_code"], "employed_persons", start)
     index = concentration_complement(means, "area_id", "diversification_index")
     return (with_area_names(index, t)
@@ -240,7 +249,7 @@ def industry_diversification_index(spark, base_dir: str, start: str = "2023-01")
 
 def age_balance_index(spark, base_dir: str, start: str = "2023-01") -> DataFrame:
     """Per area one minus the concentration of employment across age bands."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     means = level_means(age_fact(t), ["area_id", "age_group_id"], "employed_count", start)
     index = concentration_complement(means, "area_id", "balance_index")
     return (with_area_names(index, t)
@@ -252,7 +261,7 @@ def age_balance_index(spark, base_dir: str, start: str = "2023-01") -> DataFrame
 
 def youth_employment_share(spark, base_dir: str, start: str = "2023-01", target_band: int = 2) -> DataFrame:
     """Per area share of one age band (default 20-29) in employment summed over bands."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     means = level_means(age_fact(t), ["area_id", "age_group_id"], "employed_count", start)
     shares = target_share(means, "area_id", "age_group_id", F.col("age_group_id") == target_band)
     shares = shares.filter(F.col("has_target") & (F.col("total") > 0))
@@ -267,7 +276,7 @@ def youth_employment_share(spark, base_dir: str, start: str = "2023-01", target_
 
 def tertiary_employment_share(spark, base_dir: str, start: str = "2023-01", target_level: int = 4) -> DataFrame:
     """Per area share of one education level (default tertiary) in employment."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     means = level_means(education_fact(t), ["area_id", "education_id"], "employed_count", start)
     shares = target_share(means, "area_id", "education_id", F.col("education_id") == target_level)
     shares = shares.filter(F.col("has_target") & (F.col("total") > 0))
@@ -281,7 +290,7 @@ def tertiary_employment_share(spark, base_dir: str, start: str = "2023-01", targ
 
 def senior_employment_share(spark, base_dir: str, start: str = "2023-01", min_band: int = 5) -> DataFrame:
     """Per area share of the age bands from ``min_band`` up (default 50 and over)."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     means = level_means(age_fact(t), ["area_id", "age_group_id"], "employed_count", start)
     shares = target_share(means, "area_id", "age_group_id", F.col("age_group_id") >= min_band)
     shares = shares.filter(F.col("has_target") & (F.col("total") > 0))
@@ -296,7 +305,7 @@ def senior_employment_share(spark, base_dir: str, start: str = "2023-01", min_ba
 
 def employment_recovery_rate(spark, base_dir: str, base_year: int = 2019, target_year: int = 2024) -> DataFrame:
     """Per area change of mean employed persons between a base and a target year."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     fact = with_year(survey_fact(t)).filter(F.col("year").isin(base_year, target_year))
     emp = F.col("employed_persons")
     per_area = fact.groupBy("area_id").agg(
@@ -315,7 +324,7 @@ def employment_recovery_rate(spark, base_dir: str, base_year: int = 2019, target
 def participation_change(spark, base_dir: str, year_a: int = 2020, year_b: int = 2024) -> DataFrame:
     """Per area change of the yearly mean participation rate (labour force over
     population, percent) between two years."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     survey = with_year(survey_fact(t)).filter(F.col("year").isin(year_a, year_b))
     joined = survey.join(population_fact(t), ["area_id", "year_month"])
     ratio = _pct(F.col("labor_force").cast("double"), F.col("total_pop"))
@@ -332,7 +341,7 @@ def participation_change(spark, base_dir: str, year_a: int = 2020, year_b: int =
 
 def insurance_inflow_vitality(spark, base_dir: str, start: str = "2023-01", min_months: int = 6) -> DataFrame:
     """Per area mean insured stock, mean new insured and mean monthly inflow ratio."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     rows = since(insurance_fact(t), start).filter(F.col("insured_count") > 0)
     per_area = rows.groupBy("area_id").agg(
         F.avg("insured_count").alias("avg_insured"),

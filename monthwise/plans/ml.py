@@ -26,7 +26,7 @@ from monthwise.operators.position import contiguous_fold, global_positions
 from monthwise.plans.dimensions import area_dimension
 from monthwise.plans.facts import FACT_CTES_SQL, age_fact, education_fact, insurance_fact, population_fact, survey_fact
 from monthwise.session import fresh_dir
-from monthwise.sources.tables import Tables
+from monthwise.sources.tables import Tables, as_tables
 
 TARGET = "unemployment_rate"
 FEATURES = ["total_pop", "labor_force_ratio", "employment_ratio", "year", "month", "area_id",
@@ -76,7 +76,7 @@ def build_feature_mart(tables: Tables, youth_bands=(1, 2), college_level: int =
 
 def feature_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly per-area feature table, written to the shared folder and read back."""
-    return materialize(spark, build_feature_mart(Tables(spark, base_dir)), "feature_mart")
+    return materialize(spark, build_feature_mart(as_tables(spark, base_dir)), "feature_mart")
 
 
 def split_rows(mart: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
@@ -334,7 +334,7 @@ def assign_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cluster_areas(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every profiled area with its cluster at the best k (assignment table saved)."""
-    names = area_dimension(Tables(spark, base_dir)).select("area_id", "area_name")
+    names = area_dimension(as_tables(spark, base_dir)).select("area_id", "area_name")
     return assign_clusters(spark, base_dir).join(names, "area_id", "left").select("area_id", "area_name", "cluster")
 
 

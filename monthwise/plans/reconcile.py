@@ -19,7 +19,7 @@ from monthwise.operators.ranking import top_k
 from monthwise.plans.dimensions import area_dimension, province_lookup
 from monthwise.plans.facts import FACT_CTES_SQL, SURVEY_THOUSANDS, age_fact, education_fact, industry_fact, survey_fact
 from monthwise.plans.indicators import with_area_names
-from monthwise.sources.tables import Tables
+from monthwise.sources.tables import Tables, as_tables
 
 KEY = ["area_id", "year_month"]
 # comparison name -> (detail fact builder, detail measure)
@@ -52,7 +52,7 @@ def worst_differences(total: DataFrame, detail: DataFrame, measure: str, k: int
 
 
 def _reconcile(spark, base_dir: str, comparison: str, k: int) -> DataFrame:
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     builder, measure = DETAILS[comparison]
     worst = worst_differences(survey_fact(t), builder(t), measure, k)
     return (with_area_names(worst, t)
@@ -93,7 +93,7 @@ def agreement_summary(pairs: DataFrame, comparison: str, tolerances=(1, 5)) -> D
 def reconcile_summary(spark, base_dir: str) -> DataFrame:
     """One row per detail fact: how many area-months agree with the survey total
     within 1 and 5 percent. The survey fact is planned once and its exchange reused."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     total = survey_fact(t)
     rows = [agreement_summary(detail_pairs(total, builder(t), measure), name)
             for name, (builder, measure) in DETAILS.items()]
@@ -120,7 +120,7 @@ def reported_province_employed(tables: Tables) -> DataFrame:
 def reconcile_province_totals(spark, base_dir: str) -> DataFrame:
     """Compare province subtotal rows delivered in the survey feed with the sum
     of that province's areas."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     areas = area_dimension(t).filter(F.col("province_id").isNotNull()).select("area_id", "province_id")
     summed = (survey_fact(t).join(areas, "area_id")
               .groupBy("province_id", "year_month")

@@ -16,7 +16,7 @@ from monthwise.functions.text import year_of
 from monthwise.operators.ranking import top_k_per_group
 from monthwise.plans.dimensions import area_dimension
 from monthwise.plans.facts import FACT_CTES_SQL, industry_fact, insurance_fact, population_fact, survey_fact
-from monthwise.sources.tables import Tables
+from monthwise.sources.tables import Tables, as_tables
 
 
 def _with_province(fact: DataFrame, tables: Tables) -> DataFrame:
@@ -28,7 +28,7 @@ def _with_province(fact: DataFrame, tables: Tables) -> DataFrame:
 def province_monthly_rollup(spark, base_dir: str) -> DataFrame:
     """Per province and month sums of labour-force figures over areas and the
     implied unemployment rate (unemployed over labour force where both exist)."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     fact = _with_province(survey_fact(t), t)
     both = F.col("unemployment_level").isNotNull() & F.col("labor_force").isNotNull()
     agg = fact.groupBy("province_id", "year_month").agg(
@@ -52,7 +52,7 @@ def national_monthly_totals(spark, base_dir: str) -> DataFrame:
     Each fact is reduced to one row per month first; the three small results are
     stacked and folded per month, so no outer join of large inputs is needed.
     """
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     measures = ["employed_persons", "labor_force", "insured_count", "new_insured", "terminated_insured",
                 "total_pop", "survey_areas", "insurance_areas", "population_areas"]
 
@@ -74,7 +74,7 @@ def national_monthly_totals(spark, base_dir: str) -> DataFrame:
 
 def area_yoy_monthly_change(spark, base_dir: str) -> DataFrame:
     """Per area and month the change against the same month one year earlier."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     fact = survey_fact(t)
     cur = fact.withColumn("prior_year_month", F.concat(
         (year_of("year_month") - 1).cast("string"), F.lit("-"), F.substring("year_month", 6, 2)))
@@ -92,7 +92,7 @@ def area_yoy_monthly_change(spark, base_dir: str) -> DataFrame:
 def top_rate_movers_by_province(spark, base_dir: str, year_a: int = 2019, year_b: int = 2024,
                                 k: int = 3) -> DataFrame:
     """Per province the k areas whose yearly mean unemployment rate rose most."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     fact = survey_fact(t).withColumn("year", year_of("year_month")).filter(F.col("year").isin(year_a, year_b))
     rate = F.col("unemployment_rate")
     per_area = fact.groupBy("area_id").agg(
@@ -111,7 +111,7 @@ def top_rate_movers_by_province(spark, base_dir: str, year_a: int = 2019, year_b
 
 def area_annual_summary(spark, base_dir: str) -> DataFrame:
     """Per area and year yearly means across the survey, population and insurance facts."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     key = ["area_id", "year"]
     survey = survey_fact(t).withColumn("year", year_of("year_month")).groupBy(*key).agg(
         F.count(F.lit(1)).alias("months"), F.avg("unemployment_rate").alias("avg_rate"),
@@ -127,7 +127,7 @@ def area_annual_summary(spark, base_dir: str) -> DataFrame:
 
 def industry_share_by_province(spark, base_dir: str) -> DataFrame:
     """Per province and year each industry's share of employment summed over areas."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     fact = _with_province(industry_fact(t), t)
     monthly = fact.groupBy("province_id", "industry_code", "year_month").agg(
         F.sum("employed_persons").alias("_sum"))
@@ -141,7 +141,7 @@ def industry_share_by_province(spark, base_dir: str) -> DataFrame:
 def approx_rate_quantiles(spark, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of area unemployment rates per
     province and year (Greenwald-Khanna sketch: rank error at most n/accuracy)."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     fact = _with_province(survey_fact(t), t).withColumn("year", year_of("year_month"))
     return fact.groupBy("province_id", "year").agg(
         F.count(F.lit(1)).alias("n"),

@@ -1,5 +1,5 @@
 """Table access and CSV readers."""
 
-from monthwise.sources.tables import RAW_SCHEMAS, Tables, optional_source
+from monthwise.sources.tables import RAW_SCHEMAS, Tables, as_tables, optional_source
 
-__all__ = ["RAW_SCHEMAS", "Tables", "optional_source"]
+__all__ = ["RAW_SCHEMAS", "Tables", "as_tables", "optional_source"]

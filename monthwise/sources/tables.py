@@ -69,12 +69,15 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, paths: dict[str, str] | None = None,
-                 filters: dict[str, Column] | None = None, frames: dict[str, DataFrame] | None = None):
+                 filters: dict[str, Column] | None = None, frames: dict[str, DataFrame] | None = None,
+                 star_dir: str | None = None):
         """``paths`` relocates single tables; ``filters`` restricts a table's rows
         (e.g. to deliveries loaded before a cutoff); ``frames`` supplies tables
-        as ready DataFrames."""
+        as ready DataFrames; ``star_dir`` names a folder written by the load job,
+        whose stored dimensions and facts are then read instead of rebuilt."""
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
+        self.star_dir = star_dir.rstrip("/") if star_dir else None
         self.paths = dict(paths or {})
         self.filters = dict(filters or {})
         self._frames: dict[str, DataFrame] = dict(frames or {})
@@ -96,3 +99,18 @@ class Tables:
 
     def has(self, name: str) -> bool:
         return _read_or_none(self.spark, self.path(name)) is not None
+
+    def stored(self, name: str) -> DataFrame | None:
+        """A stored star table (facts keep their ``year`` partition column), or
+        None when no star folder is set."""
+        if not self.star_dir:
+            return None
+        key = f"star:{name}"
+        if key not in self._frames:
+            self._frames[key] = self.spark.read.parquet(f"{self.star_dir}/{name}")
+        return self._frames[key]
+
+
+def as_tables(spark: SparkSession, source: "str | Tables") -> Tables:
+    """Jobs accept either a folder of raw tables or a prepared ``Tables``."""
+    return source if isinstance(source, Tables) else Tables(spark, source)

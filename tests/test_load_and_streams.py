@@ -160,3 +160,19 @@ def test_upsert_changes_cover_all_differences(spark, sf_tiny, cutoff):
                    changes.loc[changes.change == "insert", "year_month"])) == key(new) - key(old)
     assert set(zip(changes.loc[changes.change == "delete", "area_id"],
                    changes.loc[changes.change == "delete", "year_month"])) == key(old) - key(new)
+
+
+def test_jobs_on_stored_star_equal_raw_path_and_prune_years(spark, sf_tiny, capsys):
+    from monthwise.plans import indicators, reconcile
+    from monthwise.sources.tables import Tables
+
+    out = tempfile.mkdtemp(prefix="star-")
+    load.load_star_schema(spark, sf_tiny, out)
+    star = Tables(spark, sf_tiny, star_dir=out)
+    for job in (indicators.rate_volatility_bands, indicators.industry_diversification_index,
+                indicators.youth_employment_share, reconcile.reconcile_summary):
+        assert_same_rows(_rows(job(spark, star)), _rows(job(spark, sf_tiny)))
+    capsys.readouterr()
+    indicators.since(star.stored("fact_unemployment_monthly"), "2020-01").explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan

@@ -257,6 +257,24 @@ def age_balance_index(spark, base_dir: str, start: str = "2023-01") -> DataFrame
                     case_bands("balance_index", BALANCE_BANDS, "unbalanced").alias("balance_status")))
 
 
+def industry_concentration_trend(spark, base_dir: str, start: str = "2017-01") -> DataFrame:
+    """Per area and year the industry diversification index (1 - HHI of the
+    yearly mean employment per industry), to follow concentration over time."""
+    t = as_tables(spark, base_dir)
+    yearly = with_year(since(industry_fact(t), start))
+    means = yearly.groupBy("area_id", "year", "industry_code").agg(F.avg("employed_persons").alias("mean"))
+    agg = means.groupBy("area_id", "year").agg(F.sum("mean").alias("_total"),
+                                               F.sum(F.col("mean") * F.col("mean")).alias("_sq"),
+                                               F.count(F.lit(1)).alias("industries"))
+    index = (agg.filter(F.col("_total") != 0)
+             .select("area_id", "year", "industries",
+                     (F.lit(1.0) - F.col("_sq") / (F.col("_total") * F.col("_total"))).alias("diversification_index")))
+    return (with_area_names(index, t)
+            .select("area_id", "area_name", F.col("year").cast("int"), "industries", "diversification_index",
+                    case_bands("diversification_index", DIVERSIFICATION_BANDS, "concentrated")
+                    .alias("diversification_level")))
+
+
 # ---------------------------------------------------------------------- shares
 
 def youth_employment_share(spark, base_dir: str, start: str = "2023-01", target_band: int = 2) -> DataFrame:
@@ -503,3 +521,13 @@ INSURANCE_INFLOW_VITALITY_SQL = _W + (
     "SELECT a.area_id, d.area_name, avg_insured, avg_new_insured, avg_new_ratio, months, "
     + _bands_sql("avg_new_ratio", VITALITY_BANDS, "weak")
     + " AS market_vitality FROM a LEFT JOIN dim_area d USING (area_id)")
+
+INDUSTRY_CONCENTRATION_TREND_SQL = _W + (
+    "m AS (SELECT area_id, " + _YEAR + " AS year, industry_code, avg(employed_persons) AS m FROM industry_fact "
+    "WHERE year_month >= '2017-01' GROUP BY 1, 2, 3),\n"
+    "t AS (SELECT area_id, year, sum(m) AS total, count(*) AS industries FROM m GROUP BY 1, 2 HAVING sum(m) <> 0),\n"
+    "h AS (SELECT m.area_id, m.year, t.industries, 1 - sum((m.m / t.total) * (m.m / t.total)) AS diversification_index "
+    "FROM m JOIN t ON t.area_id = m.area_id AND t.year = m.year GROUP BY 1, 2, 3)\n"
+    "SELECT h.area_id, d.area_name, h.year, h.industries, diversification_index, "
+    + _bands_sql("diversification_index", DIVERSIFICATION_BANDS, "concentrated")
+    + " AS diversification_level FROM h LEFT JOIN dim_area d USING (area_id)")

@@ -109,6 +109,34 @@ def top_rate_movers_by_province(spark, base_dir: str, year_a: int = 2019, year_b
             .select("province_id", F.col("rank").cast("int"), "area_id", "area_name", "rate_a", "rate_b", "rise"))
 
 
+def area_rate_anomalies(spark, base_dir: str, window_months: int = 12, min_months: int = 6,
+                        threshold: float = 3.0) -> DataFrame:
+    """Area-months whose unemployment rate departs from the area's trailing mean
+    over the previous ``window_months`` calendar months by more than
+    ``threshold`` population standard deviations.
+
+    The frame is a range over a month index (year * 12 + month), so missing
+    months shrink the frame instead of reaching further back. At least
+    ``min_months`` prior months and a non-zero spread are required.
+    """
+    t = as_tables(spark, base_dir)
+    fact = survey_fact(t).withColumn(
+        "_m", (year_of("year_month") * 12 + F.substring("year_month", 6, 2).cast("int")))
+    w = Window.partitionBy("area_id").orderBy("_m").rangeBetween(-window_months, -1)
+    rate = F.col("unemployment_rate")
+    scored = fact.select("area_id", "year_month", "unemployment_rate",
+                         F.avg(rate).over(w).alias("trailing_mean"),
+                         F.stddev_pop(rate).over(w).alias("trailing_std"),
+                         F.count(rate).over(w).alias("prior_months"))
+    scored = scored.withColumn("z_score", F.try_divide(rate - F.col("trailing_mean"), F.col("trailing_std")))
+    flagged = scored.filter((F.col("prior_months") >= min_months) & (F.col("trailing_std") > 0)
+                            & (F.abs(F.col("z_score")) > threshold))
+    names = area_dimension(t).select("area_id", "area_name")
+    return flagged.join(names, "area_id", "left").select(
+        "area_id", "area_name", "year_month", "unemployment_rate", "trailing_mean", "trailing_std",
+        "prior_months", "z_score")
+
+
 def area_annual_summary(spark, base_dir: str) -> DataFrame:
     """Per area and year yearly means across the survey, population and insurance facts."""
     t = as_tables(spark, base_dir)
@@ -213,3 +241,14 @@ INDUSTRY_SHARE_BY_PROVINCE_SQL = _W + (
     "t AS (SELECT province_id, year, sum(employed) AS total FROM y GROUP BY 1, 2)\n"
     "SELECT y.province_id, y.year, y.industry_code, y.employed, y.employed * 100.0 / NULLIF(t.total, 0) AS share_pct "
     "FROM y JOIN t USING (province_id, year)")
+
+AREA_RATE_ANOMALIES_SQL = _W + (
+    "s AS (SELECT *, CAST(substr(year_month, 1, 4) AS INTEGER) * 12 + CAST(substr(year_month, 6, 2) AS INTEGER) "
+    "AS m FROM survey_fact),\n"
+    "w AS (SELECT area_id, year_month, unemployment_rate, "
+    "avg(unemployment_rate) OVER f AS trailing_mean, stddev_pop(unemployment_rate) OVER f AS trailing_std, "
+    "count(unemployment_rate) OVER f AS prior_months FROM s "
+    "WINDOW f AS (PARTITION BY area_id ORDER BY m RANGE BETWEEN 12 PRECEDING AND 1 PRECEDING))\n"
+    "SELECT w.area_id, d.area_name, year_month, unemployment_rate, trailing_mean, trailing_std, prior_months, "
+    "(unemployment_rate - trailing_mean) / trailing_std AS z_score FROM w LEFT JOIN dim_area d USING (area_id) "
+    "WHERE prior_months >= 6 AND trailing_std > 0 AND abs((unemployment_rate - trailing_mean) / trailing_std) > 3")

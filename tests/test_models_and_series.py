@@ -119,3 +119,23 @@ def test_cluster_profile_follows_assignment(spark, sf_tiny):
     for _, row in profile.iterrows():
         members = sorted(assigned.loc[assigned["cluster"] == row["cluster"], "area_name"])
         assert list(row["members"]) == members
+
+
+def test_regressors_obey_score_laws(spark, sf_tiny):
+    rf = ml.train_random_forest(spark, sf_tiny).toPandas().iloc[0]
+    gbt = ml.train_gradient_boosting(spark, sf_tiny).toPandas().iloc[0]
+    pred = ml.predict_actual_vs_predicted(spark, sf_tiny).toPandas()
+    split = ml.temporal_split(spark, sf_tiny).toPandas()
+    assert rf["n_test"] == len(pred) == (split["split"] == "test").sum()
+    assert rf["n_train"] == (split["split"] == "train").sum()
+    for row, col in ((rf, "rf_prediction"), (gbt, "gbt_prediction")):
+        err = pred["actual"] - pred[col]
+        assert row["rmse"] >= 0 and row["r2"] <= 1
+        assert abs(row["rmse"] ** 2 * row["n_test"] - (err ** 2).sum()) < 1e-6 * max(1.0, (err ** 2).sum())
+        sst = ((pred["actual"] - pred["actual"].mean()) ** 2).sum()
+        assert abs(row["r2"] - (1 - (err ** 2).sum() / sst)) < 1e-9
+    mart = ml.feature_mart(spark, sf_tiny).toPandas().merge(split[split.split == "train"], on=["area_id", "year_month"])
+    assert pred["rf_prediction"].between(mart[ml.TARGET].min() - 1e-9, mart[ml.TARGET].max() + 1e-9).all()
+    imp = ml.feature_importance(spark, sf_tiny).toPandas()
+    assert sorted(imp["feature"]) == sorted(ml.FEATURES) and abs(imp["importance"].sum() - 1) < 1e-9
+    assert imp["rank"].tolist() == list(range(1, len(ml.FEATURES) + 1))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.plans.ml import MART_SQL_HEAD, feature_mart
+from monthwise.plans.regional import PROVINCE_MONTHLY_ROLLUP_SQL, province_monthly_rollup
 
 
 def rate_series(mart: DataFrame) -> DataFrame:
@@ -60,6 +61,22 @@ def seasonal_decompose(spark: SparkSession, base_dir: str) -> DataFrame:
     return additive_decomposition(series, "year_month", "mean_rate", 12)
 
 
+def province_seasonally_adjusted_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per province and month the mean area unemployment rate with the national
+    seasonal component of that month taken out.
+
+    The seasonal component comes from the additive decomposition of the
+    national rate series (one value per month of the covered span, at most 12
+    per calendar year), so it is broadcast to the province rollup. Months
+    outside the national series keep their rate but get no adjusted value.
+    """
+    seasonal = seasonal_decompose(spark, base_dir).select("year_month", "seasonal")
+    rollup = province_monthly_rollup(spark, base_dir)
+    return (rollup.join(F.broadcast(seasonal), "year_month", "left")
+            .select("province_id", "province_name", "year_month", "mean_area_rate", "seasonal",
+                    (F.col("mean_area_rate") - F.col("seasonal")).alias("adjusted_rate")))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables.
 _SERIES_CTE = (MART_SQL_HEAD + ",\nseries AS (SELECT year_month, CAST(year_month || '-01' AS DATE) AS period_date, "
@@ -73,3 +90,7 @@ SEASONAL_DECOMPOSE_SQL = _SERIES_CTE + (
     "ph AS (SELECT t % 12 AS phase, avg(x - trend) AS pm FROM tr GROUP BY 1)\n"
     "SELECT tr.year_month, tr.x AS observed, tr.trend, ph.pm - (SELECT avg(pm) FROM ph) AS seasonal, "
     "tr.x - tr.trend - (ph.pm - (SELECT avg(pm) FROM ph)) AS resid FROM tr JOIN ph ON ph.phase = tr.t % 12")
+PROVINCE_SEASONALLY_ADJUSTED_RATE_SQL = (
+    "SELECT p.province_id, p.province_name, p.year_month, p.mean_area_rate, d.seasonal, "
+    "p.mean_area_rate - d.seasonal AS adjusted_rate\nFROM (" + PROVINCE_MONTHLY_ROLLUP_SQL + ") p\n"
+    "LEFT JOIN (" + SEASONAL_DECOMPOSE_SQL + ") d USING (year_month)")

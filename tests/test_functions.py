@@ -63,6 +63,32 @@ def test_latest_wins_newest_blank_replaces_value(spark):
     assert got == {"a": (t2, None), "b": (t1, 3.0), "c": (t2, 4.0), "d": (t1, None)}
 
 
+def test_latest_wins_equals_brute_force_with_a_hot_key(spark):
+    import random
+
+    rng = random.Random(7)
+    loads = [dt.datetime(2020, m, 1) for m in range(1, 6)]
+    rows = []
+    for _ in range(3000):
+        # one key gets about a third of all rows, many of them exact copies
+        key = ("hot", 1) if rng.random() < 0.34 else (rng.choice("abcdef"), rng.randint(1, 4))
+        value = None if rng.random() < 0.2 else float(rng.randint(0, 5))
+        rows.append((*key, rng.choice(loads), value))
+    df = spark.createDataFrame(rows, "k string, m int, loaded_at timestamp_ntz, value double")
+    want = {}
+    for k, m, at, v in rows:
+        best_at, vals = want.get((k, m), (None, []))
+        if best_at is None or at > best_at:
+            want[(k, m)] = (at, [v])
+        elif at == best_at:
+            vals.append(v)
+    want = {key: (at, max((v for v in vals if v is not None), default=None)) for key, (at, vals) in want.items()}
+    for cluster in (None, ["m"]):
+        got = {(r["k"], r["m"]): (r["loaded_at"], r["value"])
+               for r in latest_per_key(df, ["k", "m"], cluster_by=cluster).collect()}
+        assert got == want
+
+
 def test_prior_year_never_bridges_a_gap(spark):
     df = spark.createDataFrame([("a", 2020, 10.0), ("a", 2021, 11.0), ("a", 2023, 20.0), ("b", 2021, 0.0),
                                 ("b", 2022, 5.0)], "k string, year int, m double")

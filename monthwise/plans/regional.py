@@ -46,6 +46,27 @@ def province_monthly_rollup(spark, base_dir: str) -> DataFrame:
                     "mean_area_rate"))
 
 
+def province_rate_dispersion(spark, base_dir: str) -> DataFrame:
+    """Per province and month, how far the unemployment rates of its areas
+    spread: areas with a rate, lowest, highest, mean, population standard
+    deviation and coefficient of variation (deviation over mean, NULL for a
+    zero mean). Rising dispersion means regional gaps inside a province widen.
+
+    One partial aggregate per task before the shuffle on (province, month), so
+    a province holding many areas costs one buffer row per task.
+    """
+    t = as_tables(spark, base_dir)
+    fact = _with_province(survey_fact(t), t).filter(F.col("unemployment_rate").isNotNull())
+    rate = F.col("unemployment_rate")
+    agg = fact.groupBy("province_id", "year_month").agg(
+        F.count(F.lit(1)).alias("areas"), F.min(rate).alias("min_rate"), F.max(rate).alias("max_rate"),
+        F.avg(rate).alias("mean_rate"), F.stddev_pop(rate).alias("std_rate"))
+    return (agg.join(F.broadcast(t["province"]), "province_id", "left")
+            .select("province_id", "province_name", "year_month", "areas", "min_rate", "max_rate",
+                    "mean_rate", "std_rate",
+                    F.try_divide(F.col("std_rate"), F.col("mean_rate")).alias("rate_cv")))
+
+
 def national_monthly_totals(spark, base_dir: str) -> DataFrame:
     """Per month national sums over areas of the survey, insurance and population facts.
 
@@ -194,6 +215,14 @@ PROVINCE_MONTHLY_ROLLUP_SQL = _W + (
     "AS implied_rate, avg(unemployment_rate) AS mean_area_rate FROM j LEFT JOIN province p USING (province_id) "
     "GROUP BY j.province_id, p.province_name, year_month")
 
+PROVINCE_RATE_DISPERSION_SQL = _W + (
+    "j AS (SELECT d.province_id, s.unemployment_rate AS r, s.year_month FROM survey_fact s "
+    "JOIN dim_area d USING (area_id) WHERE d.province_id IS NOT NULL AND s.unemployment_rate IS NOT NULL),\n"
+    "g AS (SELECT province_id, year_month, count(*) AS areas, min(r) AS min_rate, max(r) AS max_rate, "
+    "avg(r) AS mean_rate, stddev_pop(r) AS std_rate FROM j GROUP BY 1, 2)\n"
+    "SELECT g.province_id, p.province_name, year_month, areas, min_rate, max_rate, mean_rate, std_rate, "
+    "std_rate / NULLIF(mean_rate, 0) AS rate_cv FROM g LEFT JOIN province p USING (province_id)")
+
 NATIONAL_MONTHLY_TOTALS_SQL = _W + (
     "s AS (SELECT year_month, CAST(sum(employed_persons) AS BIGINT) AS employed_persons, "
     "CAST(sum(labor_force) AS BIGINT) AS labor_force, count(*) AS survey_areas FROM survey_fact GROUP BY 1),\n"

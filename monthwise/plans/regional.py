@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.text import year_of
-from monthwise.operators.ranking import top_k_per_group
+from monthwise.operators.ranking import rank_within, top_k_per_group
+from monthwise.operators.yearly import prior_year_value
 from monthwise.plans.dimensions import area_dimension
 from monthwise.plans.facts import FACT_CTES_SQL, industry_fact, insurance_fact, population_fact, survey_fact
 from monthwise.sources.tables import Tables, as_tables
@@ -67,6 +68,32 @@ def province_rate_dispersion(spark, base_dir: str) -> DataFrame:
                     F.try_divide(F.col("std_rate"), F.col("mean_rate")).alias("rate_cv")))
 
 
+def area_rank_shift(spark, base_dir: str) -> DataFrame:
+    """Per province and year every area's rank by its yearly mean unemployment
+    rate (1 = highest; means compared at 1e-9, ties by area_id), the rank it
+    held in the same province the year before and the change
+    (``prior_rank - rate_rank``: positive when the area moved towards the top).
+
+    Month rows are reduced to one row per (area, year) with a partial
+    aggregate before any shuffle, so the ranking window sorts at most the
+    areas of one province for one year: bounded by the area register, not by
+    the number of delivered rows. The prior rank is a range frame of exactly
+    one calendar year, so a missing year leaves it NULL instead of bridging.
+    """
+    t = as_tables(spark, base_dir)
+    fact = _with_province(survey_fact(t), t).filter(F.col("unemployment_rate").isNotNull())
+    yearly = fact.groupBy("province_id", "area_id", year_of("year_month").alias("year")).agg(
+        F.count(F.lit(1)).alias("months"), F.avg("unemployment_rate").alias("mean_rate"))
+    ranked = rank_within(yearly, ["province_id", "year"],
+                         [F.round("mean_rate", 9).desc(), F.col("area_id")], "rate_rank")
+    shifted = (ranked.withColumn("prior_rank", prior_year_value(["province_id", "area_id"], "year", "rate_rank"))
+               .withColumn("rank_change", F.col("prior_rank") - F.col("rate_rank")))
+    names = area_dimension(t).select("area_id", "area_name")
+    return (shifted.join(names, "area_id", "left").join(F.broadcast(t["province"]), "province_id", "left")
+            .select("province_id", "province_name", "area_id", "area_name", "year", "months", "mean_rate",
+                    "rate_rank", "prior_rank", "rank_change"))
+
+
 def national_monthly_totals(spark, base_dir: str) -> DataFrame:
     """Per month national sums over areas of the survey, insurance and population facts.
 
@@ -223,6 +250,17 @@ PROVINCE_RATE_DISPERSION_SQL = _W + (
     "SELECT g.province_id, p.province_name, year_month, areas, min_rate, max_rate, mean_rate, std_rate, "
     "std_rate / NULLIF(mean_rate, 0) AS rate_cv FROM g LEFT JOIN province p USING (province_id)")
 
+AREA_RANK_SHIFT_SQL = _W + (
+    "y AS (SELECT d.province_id, s.area_id, " + _YEAR.replace("year_month", "s.year_month") + " AS year, "
+    "count(*) AS months, avg(s.unemployment_rate) AS mean_rate FROM survey_fact s JOIN dim_area d USING (area_id) "
+    "WHERE d.province_id IS NOT NULL AND s.unemployment_rate IS NOT NULL GROUP BY 1, 2, 3),\n"
+    "r AS (SELECT *, row_number() OVER (PARTITION BY province_id, year ORDER BY round(mean_rate, 9) DESC, area_id) "
+    "AS rate_rank FROM y)\n"
+    "SELECT r.province_id, p.province_name, r.area_id, d.area_name, r.year, r.months, r.mean_rate, r.rate_rank, "
+    "q.rate_rank AS prior_rank, q.rate_rank - r.rate_rank AS rank_change\n"
+    "FROM r LEFT JOIN r q ON q.province_id = r.province_id AND q.area_id = r.area_id AND q.year = r.year - 1\n"
+    "LEFT JOIN dim_area d ON d.area_id = r.area_id LEFT JOIN province p ON p.province_id = r.province_id")
+
 NATIONAL_MONTHLY_TOTALS_SQL = _W + (
     "s AS (SELECT year_month, CAST(sum(employed_persons) AS BIGINT) AS employed_persons, "
     "CAST(sum(labor_force) AS BIGINT) AS labor_force, count(*) AS survey_areas FROM survey_fact GROUP BY 1),\n"

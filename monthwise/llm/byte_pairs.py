@@ -11,7 +11,6 @@ step of all trees at a time.
 from __future__ import annotations
 
 import base64
-import hashlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 

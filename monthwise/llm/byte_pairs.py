@@ -19,8 +19,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from monthwise.llm.documents import read_documents
-from monthwise.llm.tokens import REMEMBERED_WORDS, ChunkedEncoder, tokenizer_file
+from monthwise.llm.documents import read_documents, text_slices
+from monthwise.llm.tokens import REMEMBERED_WORDS, TEXT_AT_ONCE, ChunkedEncoder, tokenizer_file
 
 #: Cuts a text into pieces that are encoded separately; belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -148,7 +148,7 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = rank_table(ranks_path).tokens
-        for batch in batches:
+        for batch in text_slices(batches, TEXT_AT_ONCE):
             ids, lengths = byte_pair_encoder(ranks_path)(batch["text"])
             ends = np.append(0, np.cumsum(lengths))
             flat = ids.tolist()

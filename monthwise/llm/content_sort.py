@@ -20,9 +20,6 @@ SHARES = 1024
 #: Characters of a content that the splitters compare.
 LEAD = 64
 
-_OWN = ["_lead", "_share", "_content", "_size", "_place", "_copies", "_first_id", "_first_size"]
-
-
 def _sorted_contents(docs: DataFrame) -> DataFrame:
     """Each row with its place among equal contents of its share."""
     text = F.coalesce("text", F.lit(""))
@@ -64,11 +61,12 @@ def group_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without exact copies, with all their columns."""
-    firsts = lineage_cut(docs.sparkSession, _sorted_contents(docs).where("_place = 1")
-                         .drop("_lead", "_content"), "first_contents")
+    """The documents without exact copies, with all their columns, whatever their names."""
+    rows = docs.select("doc_id", "text", F.struct("*").alias("_row"))
+    firsts = lineage_cut(docs.sparkSession, _sorted_contents(rows).where("_place = 1").select(
+        "_row", "text_sha256", "_share", "_copies", "_first_id", "_first_size"), "first_contents")
     kept = _kept_of_shares(firsts).where("_here").select("text_sha256", "_share")
-    return firsts.join(kept, ["text_sha256", "_share"], "left_semi").select(*docs.columns)
+    return firsts.join(kept, ["text_sha256", "_share"], "left_semi").select("_row.*")
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:

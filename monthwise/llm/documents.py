@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +39,18 @@ def lineage_cut(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     from monthwise.operators.persist import materialize
 
     return materialize(spark, df, name)
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most ``most_bytes`` of the column ``text``, or one row.
+
+    Work on whole arrays takes many times the memory of the text; this bounds it.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        total, begin = np.cumsum(sizes, dtype=np.int64), 0
+        while begin < len(batch):
+            before = total[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(total, before + most_bytes, "right")))
+            yield batch.take(pa.array(np.arange(begin, end)))  # a copy: not all text functions heed offsets
+            begin = end

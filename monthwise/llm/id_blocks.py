@@ -27,8 +27,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthwise.llm.documents import read_documents
-from monthwise.llm.tokens import library_encoder, tokenizer_file
+from monthwise.llm.documents import read_documents, text_slices
+from monthwise.llm.tokens import TEXT_AT_ONCE, library_encoder, tokenizer_file
 from monthwise.session import fresh_dir
 
 BLOCK_IDS = 4096
@@ -271,7 +271,7 @@ _FILE_SCHEMA = ("part int, part_start long, n_ids long, doc_ids array<bigint>, l
 
 def _file_rows(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
     part, start = TaskContext.get().partitionId(), 0
-    for batch in batches:
+    for batch in text_slices(batches, TEXT_AT_ONCE):
         ids, lengths = library_encoder(path)(batch["text"], end_id)
         if not len(lengths):
             continue

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.llm.components import connected_components
-from monthwise.llm.documents import lineage_cut, read_documents
+from monthwise.llm.documents import lineage_cut, read_documents, text_slices
 
 BANDS, ROWS = 24, 4
 HASHES = BANDS * ROWS
@@ -34,6 +34,8 @@ MARGIN = 0.17
 BLOCK = 16_384
 #: Most similar texts looked at in each round, from and to.
 NEIGHBOURS = ((0, 8), (8, 64), (64, 1 << 30))
+#: Bytes of text whose shingles are built at once.
+_AT_ONCE = 2 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -81,7 +83,7 @@ def _signatures(words: int):
     factors = draw.integers(0, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, _AT_ONCE):
             shingles, counts = shingle_sets(batch["text"], words)
             some = np.flatnonzero(counts)
             first = (np.cumsum(counts) - counts)[some]
@@ -105,34 +107,28 @@ def _signatures(words: int):
     return rows
 
 
-def _estimates(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Similarity of all pairs of signatures, corrected for bytes that agree by chance."""
-    equal = np.zeros((len(one), len(other)), np.int16)
-    for k in range(HASHES):
-        equal += one[:, k, None] == other[None, :, k]
-    return (equal / HASHES - 1 / 256) / (1 - 1 / 256)
-
-
 def _group_pairs(node: np.ndarray, part: np.ndarray, low: np.ndarray, sides: np.ndarray, least: float,
                  window: tuple[int, int]) -> Iterator[np.ndarray]:
     """Pairs of one group to confirm: each member with its most similar ones in ``window``."""
     begin, end = window
-    for at in range(0, len(node), 512):
-        mine = slice(at, at + 512)
-        near = _estimates(low[mine], low)
-        near[np.arange(len(near)), np.arange(at, at + len(near))] = -1
-        near[(sides[mine, None] == sides[None]) & (sides[mine, None] >= 0)] = -1
-        if near.shape[1] > end:
-            floor = -np.partition(-near, end - 1, axis=1)[:, end - 1: end]
-            chosen = (near >= floor) & (near >= least)
-        else:
-            chosen = near >= least
-        if begin and near.shape[1] > begin:
-            chosen &= near <= -np.partition(-near, begin - 1, axis=1)[:, begin - 1: begin]
-        i, j = np.nonzero(chosen)
-        i += at
-        apart = part[i] != part[j]
-        a, b = node[i[apart]], node[j[apart]]
+    n, columns = len(node), np.ascontiguousarray(low.T)
+    # equal bytes that the least similarity needs, with those equal by chance
+    needed = int(np.ceil(HASHES * (least * 255 + 1) / 256))
+    for at in range(0, n, 256):
+        mine = np.arange(at, min(at + 256, n))
+        equal = np.zeros((len(mine), n), np.int64)
+        for column in columns:
+            equal += column[mine, None] == column[None]
+        equal[np.arange(len(mine)), mine] = -1
+        equal[(sides[mine, None] == sides[None]) & (sides[mine, None] >= 0)] = -1
+        place = (HASHES - equal) * n + np.arange(n)  # no two alike: the most similar first, then the first
+        chosen = equal >= needed
+        if n > end:
+            chosen &= place <= np.partition(place, end - 1, axis=1)[:, end - 1: end]
+        if begin and n > begin:
+            chosen &= place > np.partition(place, begin - 1, axis=1)[:, begin - 1: begin]
+        i, j = np.nonzero(chosen & (part[mine, None] != part[None]))
+        a, b = node[mine[i]], node[j]
         yield np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
 
 
@@ -175,7 +171,7 @@ def _candidate_pairs(least: float, window: tuple[int, int]):
 
 def _full_sets(words: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, _AT_ONCE):
             shingles, counts = shingle_sets(batch["text"], words)
             ends = np.append(0, np.cumsum(counts))
             yield pa.RecordBatch.from_arrays(

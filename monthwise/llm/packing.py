@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthwise.llm.documents import lineage_cut, read_documents
-from monthwise.llm.tokens import library_encoder, tokenizer_file
+from monthwise.llm.documents import lineage_cut, read_documents, text_slices
+from monthwise.llm.tokens import TEXT_AT_ONCE, library_encoder, tokenizer_file
 
 CAPACITY = 4096
 #: Branches that the search may open before it returns the best plan found.
@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     Null texts count as empty: they give one piece of one id.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, TEXT_AT_ONCE):
             ids, lengths = library_encoder(tokenizer_path)(batch["text"], end_id)
             pieces = -(-lengths // capacity)
             doc = np.repeat(np.arange(len(lengths)), pieces)

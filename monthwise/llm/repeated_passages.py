@@ -24,12 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.llm.documents import lineage_cut, read_documents
+from monthwise.llm.documents import lineage_cut, read_documents, text_slices
 
 LENGTH = 100
 GRAM = 24
 #: Bytes of text searched for anchors at once, and of surroundings sorted at once.
-_AT_ONCE, _SORTED_AT_ONCE = 8 << 20, 4 << 20
+_AT_ONCE, _SORTED_AT_ONCE = 1 << 20, 2 << 20
 #: Ids of exact copies up to this number are sent to every executor; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -86,25 +86,16 @@ def find_anchors(data: np.ndarray, owner_end: np.ndarray) -> tuple[np.ndarray, n
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (key, doc_id, first, last) with places in bytes from the start of each text."""
-    for batch in batches:
+    for batch in text_slices(batches, _AT_ONCE):
         texts = [t.encode() for t in batch["text"].to_pylist()]
-        ids = batch["doc_id"].to_numpy()
-        begin = 0
-        while begin < len(texts):
-            end, size = begin, 0
-            while end < len(texts) and (end == begin or size + len(texts[end]) <= _AT_ONCE):
-                size += len(texts[end])
-                end += 1
-            lengths = np.array([len(t) for t in texts[begin:end]])
-            ends = np.cumsum(lengths)
-            key, first, last = find_anchors(
-                np.frombuffer(b"".join(texts[begin:end]), np.uint8), np.repeat(ends, lengths))
-            owner = np.searchsorted(ends, first, "right")
-            base = (ends - lengths)[owner]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key), pa.array(ids[begin:end][owner]), pa.array((first - base).astype(np.int32)),
-                 pa.array((last - base).astype(np.int32))], names=["key", "doc_id", "first", "last"])
-            begin = end
+        lengths = np.array([len(t) for t in texts])
+        ends = np.cumsum(lengths)
+        key, first, last = find_anchors(np.frombuffer(b"".join(texts), np.uint8), np.repeat(ends, lengths))
+        owner = np.searchsorted(ends, first, "right")
+        base = (ends - lengths)[owner]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(key), batch["doc_id"].take(pa.array(owner)), pa.array((first - base).astype(np.int32)),
+             pa.array((last - base).astype(np.int32))], names=["key", "doc_id", "first", "last"])
 
 
 def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,14 +171,15 @@ def repeated_starts(data: np.ndarray, valid: np.ndarray, age: np.ndarray) -> np.
 
 def _sorted_repeats(rows: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, int]]:
     """Ranges (doc_id, first, last start) of repeats among surroundings, sorted by key, doc_id and place."""
-    found, kept, seen = [], [], set()
+    found, kept = [], []
+    seen: dict[tuple[int, bytes], tuple[int, int]] = {}
     by_key: dict[int, int] = {}
     for row in rows:
         key, doc_id, first, context = row
-        if (key, context) in seen:
+        place = seen.setdefault((key, context), (doc_id, first))
+        if place != (doc_id, first):
             found.append((doc_id, first, first + len(context) - LENGTH))
-        else:
-            seen.add((key, context))
+        elif not kept or kept[-1] != row:  # else a repeated row of one document
             by_key[key] = by_key.get(key, 0) + 1
             kept.append(row)
     kept = [row for row in kept if by_key[row[0]] > 1]
@@ -232,10 +224,14 @@ def _repeat_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out(rows)
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Byte ranges (doc_id, begin, end) covered by strings that start earlier; they may overlap."""
     spark = docs.sparkSession
-    texts = docs.where(f"octet_length(text) >= {LENGTH}").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = _identified(docs).where(f"octet_length(text) >= {LENGTH}")
     digests = lineage_cut(spark, texts.select("doc_id", F.octet_length("text").alias("end"), F.unhex(
         F.sha2("text", 256)).alias("digest")), "text_digests")
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -248,13 +244,16 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     anchors = single.mapInArrow(_anchor_rows, "key long, doc_id long, first int, last int")
     shared = anchors.repartition("key").sortWithinPartitions("key").mapInArrow(
         _shared_anchors, "key long, doc_id long, first int, last int")
-    by_text = shared.groupBy("doc_id").agg(F.collect_list(F.struct("key", "first", "last")).alias("anchors"))
+    by_text = lineage_cut(spark, shared.groupBy("doc_id").agg(
+        F.collect_list(F.struct("key", "first", "last")).alias("anchors")), "shared_anchors")
     around = (single.join(by_text, "doc_id").withColumn("_bytes", F.col("text").cast("binary"))
               .select("doc_id", "_bytes", F.explode("anchors").alias("a"))
               .select("a.key", "doc_id", "a.first", F.substring(
                   "_bytes", F.col("a.first") + 1, F.col("a.last") - F.col("a.first") + LENGTH).alias("context")))
     ranges = around.repartition("key").sortWithinPartitions("key", "doc_id", "first").mapInArrow(
         _repeat_rows, "doc_id long, begin int, end int")
+    # stored between the steps, so that the shuffle files of each can go before the next
+    ranges = lineage_cut(spark, ranges, "repeated_ranges")
     return ranges.unionByName(copies.select("doc_id", F.lit(0).alias("begin"), "end"))
 
 
@@ -262,9 +261,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """Add _kept, a struct of the remaining bytes and what was removed, to doc_id and text.
 
     Null texts count as empty; texts under ``LENGTH`` bytes stay whole. Rows that
-    share a doc_id are treated alike.
+    share a doc_id are treated alike, and rows without one stay whole.
     """
-    ranges = (repeated_ranges(docs).groupBy(F.col("doc_id").alias("_id"))
+    ranges = (repeated_ranges(docs).groupBy("doc_id")
               .agg(F.collect_list("begin").alias("_begins"), F.sort_array(F.collect_list("end")).alias("_ends")))
 
     @F.arrow_udf("struct<data: binary, n_bytes: long, n_removed: long, n_spans: long>")
@@ -287,7 +286,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             [pa.array(columns[0], pa.binary()), *(pa.array(c, pa.int64()) for c in columns[1:])],
             ["data", "n_bytes", "n_removed", "n_spans"])
 
-    return (docs.select("doc_id", "text").join(ranges, F.col("doc_id") == F.col("_id"), "left")
+    nameless = docs.where("doc_id IS NULL").select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text", F.lit(None).cast("array<int>").alias("_begins"),
+        F.lit(None).cast("array<int>").alias("_ends"))
+    return (_identified(docs).join(ranges, "doc_id", "left").unionByName(nameless)
             .select("doc_id", "text", cut("text", "_begins", "_ends").alias("_kept")))
 
 

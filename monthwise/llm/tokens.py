@@ -23,6 +23,8 @@ _BETWEEN_WORDS = re.compile(r" (?=\S)(?<=\S )")
 #: Latin letters, then marks that every split pattern keeps as one piece.
 _PLAIN_WORD = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*#&%$|]*)")
 
+#: Bytes of text encoded at once.
+TEXT_AT_ONCE = 8 << 20
 #: Words whose ids a worker remembers between batches.
 REMEMBERED_WORDS = 400_000
 

@@ -9,6 +9,7 @@ are very short and very repetitive ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,21 +35,26 @@ def words_of(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
 
 
+def _neighbours(items: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """``join`` of each item with the next; element by element, so no step looks up a place."""
+    pairs = F.greatest(F.size(items) - 1, F.lit(0))
+    return F.zip_with(F.slice(items, 1, pairs), F.slice(items, 2, pairs), join)
+
+
 def _with_repeated_words(docs: DataFrame) -> DataFrame:
     """Add n_repeat_words: words covered by windows of three that occur at least twice.
 
-    Only texts with a repeated window sort theirs. Each step is a column of its
-    own, so that nothing is computed again for every window.
+    Only texts with a repeated window sort theirs.
     """
     words = F.col("_words")
-    windows = F.transform(F.slice(words, 3, F.greatest(F.size(words) - 2, F.lit(0))),
-                          lambda w, i: F.xxhash64(F.get(words, i), F.get(words, i + 1), w))
+    last = F.greatest(F.size(words) - 2, F.lit(0))
+    pairs = _neighbours(words, lambda a, b: F.xxhash64(a, b))
+    windows = F.zip_with(F.slice(pairs, 1, last), F.slice(words, 3, last), lambda h, w: F.xxhash64(h, w))
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
     ordered = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    # a window is repeated if a neighbour in the order of hashes has its hash
-    starts = F.sort_array(F.transform(F.filter("_ordered", lambda x, k: (
-        F.coalesce(x["h"] == F.get("_ordered", k - 1)["h"], F.lit(False))
-        | F.coalesce(x["h"] == F.get("_ordered", k + 1)["h"], F.lit(False)))), lambda x: x["i"]))
+    # in the order of hashes, repeated windows are neighbours
+    starts = F.sort_array(F.array_distinct(F.flatten(_neighbours(F.col("_ordered"), lambda x, y: F.when(
+        x["h"] == y["h"], F.array(x["i"], y["i"])).otherwise(F.array().cast("array<int>"))))))
     # each start covers three words, or as many as there are before the next start
     covered = F.aggregate("_starts", F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")), lambda a, i: F.struct(
         (a["n"] + F.least(F.lit(3), i - a["last"])).cast("int").alias("n"), i.alias("last")), lambda a: a["n"])
@@ -80,8 +86,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 def _buckets(words: Column) -> Column:
     single = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
-    pairs = F.transform(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
-                        lambda w, i: F.pmod(F.xxhash64(F.get(words, i), w), F.lit(BUCKETS)).cast("int"))
+    pairs = _neighbours(words, lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(BUCKETS)).cast("int"))
     return F.concat(single, pairs)
 
 

@@ -101,9 +101,10 @@ def thousands_exact(value: Column | str) -> Column:
     """A value given in thousands, times 1000, truncated toward zero.
 
     The multiplication is done in decimal so that e.g. 1.001 thousand gives
-    1001 persons, not 1000 as binary floating point would.
+    1001 persons, not 1000 as binary floating point would. A value too large for
+    that gives NULL.
     """
-    return (_col(value).cast("decimal(27,9)") * F.lit(1000)).cast("bigint")
+    return (_col(value).try_cast("decimal(27,9)") * F.lit(1000)).try_cast("bigint")
 
 
 def industry_code(label: Column | str) -> Column:

@@ -344,7 +344,8 @@ def participation_change(spark, base_dir: str, year_a: int = 2020, year_b: int =
     population, percent) between two years."""
     t = as_tables(spark, base_dir)
     survey = with_year(survey_fact(t)).filter(F.col("year").isin(year_a, year_b))
-    joined = survey.join(population_fact(t), ["area_id", "year_month"])
+    population = population_fact(t).select("area_id", "year_month", "total_pop")
+    joined = survey.join(population, ["area_id", "year_month"])
     ratio = _pct(F.col("labor_force").cast("double"), F.col("total_pop"))
     per_area = joined.groupBy("area_id").agg(
         F.avg(F.when(F.col("year") == year_a, ratio)).alias("rate_a"),

@@ -121,3 +121,10 @@ def test_top_k_per_group_equals_single_window(spark):
     w = Window.partitionBy("g").orderBy(*order)
     want = sorted(tuple(r) for r in df.withColumn("rank", F.row_number().over(w)).filter("rank <= 3").collect())
     assert got == want
+
+
+def test_thousands_too_large_give_null(spark):
+    from monthwise.functions.text import thousands_exact
+
+    table = spark.createDataFrame([("1.001",), ("99999999999999999999",), (None,)], "v string")
+    assert [r[0] for r in table.select(thousands_exact("v")).collect()] == [1001, None, None]

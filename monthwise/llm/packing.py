@@ -130,8 +130,9 @@ def plan_sequences(counts: np.ndarray, capacity: int = CAPACITY, nodes: int = SE
                 left[longest] -= 1
                 ways = undominated_fillings(left, capacity - longest, BRANCHES if opened < nodes else 1)
                 left[longest] += 1
+                full = sum(ways[0]) == capacity - longest  # no other filling wastes less
                 for way in reversed(ways[1:]):
-                    if opened < nodes:
+                    if opened < nodes and not full:
                         opened += 1
                         stack.append((left.copy(), list(plan), size, waste, [longest, *way]))
                 filling = [longest, *ways[0]]

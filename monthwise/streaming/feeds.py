@@ -17,21 +17,18 @@ from monthwise.functions.text import is_bad_number, thousands_exact, year_of
 from monthwise.operators.persist import materialize
 from monthwise.plans.cells import NUMBER_SQL, QUARANTINE_COUNTS_SQL, VALUE_FEEDS, routed_rows, valid_cell_rows
 from monthwise.plans.facts import RATE_LABEL, SURVEY_FACT_SQL, SURVEY_THOUSANDS
+from monthwise.plans.load import replace_years, write_by_year
 from monthwise.session import fresh_dir
 from monthwise.sources.tables import RAW_SCHEMAS, Tables
 
 
 def feed_stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream of the rows of ``<source_dir>/**/<table>*.parquet`` files as they appear.
-
-    Matches the single file ``<table>.parquet`` as well as a folder of parts
-    named ``<table>-*.parquet``.
-    """
-    reader = (spark.readStream.schema(RAW_SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet").option("recursiveFileLookup", "true"))
+    """Stream of the rows of ``<source_dir>/<table>*.parquet`` as they appear: single
+    files as well as tables stored as a folder of part files."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
 
 
 def _run(query) -> None:
@@ -73,10 +70,9 @@ def upsert_by_year(spark: SparkSession, fact_dir: str, updates: DataFrame, exist
         years = [r[0] for r in updates.select(year_of("year_month")).distinct().collect()]
         stored = spark.read.parquet(fact_dir).filter(F.col("year").isin(years))
         kept = stored.join(updates.select(*key), key, "left_anti")
-        merged = materialize(spark, kept.unionByName(fresh), "upsert_staging")
+        replace_years(materialize(spark, kept.unionByName(fresh), "upsert_staging"), fact_dir, years)
     else:
-        merged = fresh
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(fact_dir)
+        write_by_year(fresh, fact_dir)
 
 
 def run_survey_upsert(spark: SparkSession, base_dir: str, source_dir: str, work_dir: str,

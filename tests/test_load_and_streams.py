@@ -51,7 +51,9 @@ def test_missing_feed_gives_empty_fact(spark, sf_tiny):
     for name in os.listdir(sf_tiny):
         if name != "age_cells.parquet":
             os.symlink(os.path.join(sf_tiny, name), os.path.join(partial, name))
-    counts = dict(_rows(load.load_star_schema(spark, partial, tempfile.mkdtemp(prefix="star-"))))
+    out = tempfile.mkdtemp(prefix="star-")
+    counts = dict(_rows(load.load_star_schema(spark, partial, out)))
+    assert spark.read.parquet(f"{out}/fact_employment_by_age").select("area_id", "year").count() == 0
     assert counts["fact_employment_by_age"] == 0
     assert counts["fact_unemployment_monthly"] > 0
 
@@ -176,3 +178,43 @@ def test_jobs_on_stored_star_equal_raw_path_and_prune_years(spark, sf_tiny, caps
     indicators.since(star.stored("fact_unemployment_monthly"), "2020-01").explain()
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+
+
+def test_files_that_come_between_starts_are_loaded(spark, sf_tiny):
+    early = tempfile.mkdtemp(prefix="early-")
+    for name in os.listdir(sf_tiny):
+        if name == "survey_cells.parquet":
+            rows = pq.read_table(os.path.join(sf_tiny, name)).to_pandas()
+            rows[~rows["file_name"].str.contains("survey_202")].to_parquet(os.path.join(early, name))
+        elif name != "age_cells.parquet":
+            os.symlink(os.path.join(sf_tiny, name), os.path.join(early, name))
+    state = tempfile.mkdtemp(prefix="inc-")
+    first = dict(_rows(load.resume_load(spark, early, state, f"{state}/star")))
+    assert first["fact_employment_by_age"] == 0
+    final = dict(_rows(load.resume_load(spark, sf_tiny, state, f"{state}/star")))
+    assert final == dict(_rows(load.load_star_schema(spark, sf_tiny, tempfile.mkdtemp(prefix="star-"))))
+    assert final["fact_unemployment_monthly"] > first["fact_unemployment_monthly"]
+
+
+def test_stored_fact_follows_years_that_come_and_go(spark):
+    schema = ("area_id long, year_month string, unemployment_rate double, unemployment_level long, "
+              "labor_force long, employed_persons long")
+    both = spark.createDataFrame([(1, "2019-12", 3.0, 3, 100, 97), (1, "2020-01", 4.0, 4, 100, 96)], schema)
+    path = os.path.join(tempfile.mkdtemp(prefix="fact-"), "fact")
+    load.write_by_year(both.limit(0), path)
+    for old, new in ((both.limit(0), both), (both, both.where("year_month = '2020-01'")), (both, both.limit(0))):
+        load.merge_into_fact(spark, path, load.survey_changes(old, new), new)
+        assert_same_rows(_rows(spark.read.parquet(path).select(*new.columns)), _rows(new))
+
+
+def test_streams_read_tables_stored_in_parts(spark, sf_tiny):
+    base = tempfile.mkdtemp(prefix="parts-")
+    for name in os.listdir(sf_tiny):
+        if name.endswith("_cells.parquet"):
+            spark.read.parquet(os.path.join(sf_tiny, name)).repartition(3).write.parquet(os.path.join(base, name))
+        else:
+            os.symlink(os.path.join(sf_tiny, name), os.path.join(base, name))
+    want = facts.ingest_survey_facts(spark, sf_tiny)
+    assert_same_rows(_rows(feeds.stream_survey_upsert(spark, base).select(*want.columns)), _rows(want))
+    assert_same_rows(_rows(feeds.stream_quarantine_cells(spark, base)), _rows(quarantine_rejected_cells(spark, sf_tiny)))
+    assert_same_rows(_rows(feeds.stream_load_monitor(spark, base)), _rows(feeds.stream_load_monitor(spark, sf_tiny)))

@@ -5,27 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthwise.operators.persist import materialize
 
-def global_positions(df: DataFrame, block: str, within: str, name: str = "position") -> DataFrame:
-    """0-based rank of each row in the order (``block``, ``within``).
+#: monotonically_increasing_id counts the rows of a partition in its lowest 33 bits.
+_ROW_BITS = (1 << 33) - 1
 
-    Rows are counted per block (a month), the running offset of each block is
-    computed over the small per-block table, and the rank inside a block comes
-    from a window partitioned by the block. No step puts all rows into one
-    partition. ``(block, within)`` must be unique.
+
+def global_positions(df: DataFrame, *order: str, name: str = "position") -> DataFrame:
+    """0-based rank of each row in the order of the columns ``order``, which must be unique.
+
+    Rows are range-partitioned on these columns, sorted inside each partition and
+    stored with their place there; the sizes of the partitions before then give the
+    rank. The number of tasks follows the data, not the number of months or groups.
     """
-    counts = df.groupBy(block).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        block,
-        (F.sum("_n").over(Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    offsets = offsets.select(block, F.coalesce("_offset", F.lit(0)).cast("bigint").alias("_offset"))
-    inner = F.row_number().over(Window.partitionBy(block).orderBy(within)) - 1
-    ranked = df.withColumn("_inner", inner)
-    # the offset table has one row per block (one per month here), so it is broadcast
-    return (ranked.join(F.broadcast(offsets), block)
-            .withColumn(name, (F.col("_offset") + F.col("_inner")).cast("bigint"))
-            .drop("_offset", "_inner"))
+    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_place", F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))))
+    stored = materialize(df.sparkSession, placed, "ordered_rows")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per partition, so it is small enough to broadcast
+    offsets = (stored.groupBy("_part").agg(F.count("*").alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    return stored.join(F.broadcast(offsets), "_part").select(
+        *df.columns, (F.col("_offset") + F.col("_place")).cast("bigint").alias(name))
 
 
 def contiguous_fold(position, m, k: int = 5):

@@ -9,9 +9,8 @@ checkpoint folder and every model reads it from there. Models use Spark ML
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import PCA, VectorAssembler
@@ -19,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from monthwise.functions.text import month_of, year_of
 from monthwise.operators.persist import materialize
@@ -36,11 +36,10 @@ RF_PARAMS = {"numTrees": 200, "maxDepth": 15, "featureSubsetStrategy": "all", "s
 GBT_PARAMS = {"maxIter": 200, "maxDepth": 5, "stepSize": 0.1, "lossType": "squared", "seed": 42}
 TRAIN_FRACTION = 0.8
 FOLDS = 5
-# Exact Euclidean silhouette needs every point's distance to every other point;
-# up to this many points they are broadcast (4 doubles each, ~1.6 MB) and each
-# task measures its own points against them. Larger sets use Spark's
-# squared-Euclidean silhouette, which is linear in the number of points.
-EXACT_SILHOUETTE_MAX_POINTS = 50_000
+#: Rows that one task holds while trees are grown, at most.
+ROWS_PER_TASK = 1_000_000
+#: k-means must have settled by then.
+MAX_ITERATIONS = 1000
 
 
 def _ratio(num: str, den: str):
@@ -113,10 +112,18 @@ def _assembled(df: DataFrame) -> DataFrame:
     return vec.drop(*[f"_x_{c}" for c in FEATURES])
 
 
-def _estimator(model: str):
-    if model == "random_forest":
-        return RandomForestRegressor(labelCol=TARGET, featuresCol="features", **RF_PARAMS)
-    return GBTRegressor(labelCol=TARGET, featuresCol="features", **GBT_PARAMS)
+def fit_model(name: str, rows: DataFrame, at_once: int = 1):
+    """Fit a regressor; equal rows give an equal model.
+
+    Bootstrap samples depend on which task holds a row and where, so the rows are
+    first laid out by their position. Every task sums statistics for all open nodes,
+    so models that are fitted ``at_once`` share the cores instead of all using each.
+    """
+    estimator = RandomForestRegressor(**RF_PARAMS) if name == "random_forest" else GBTRegressor(**GBT_PARAMS)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, cores // at_once, math.ceil(rows.count() / ROWS_PER_TASK))
+    laid_out = rows.repartition(tasks, "position").sortWithinPartitions("position")
+    return estimator.setLabelCol(TARGET).setFeaturesCol("features").fit(laid_out)
 
 
 def regression_scores(pred: DataFrame, label: str = TARGET, prediction: str = "prediction") -> DataFrame:
@@ -129,64 +136,48 @@ def regression_scores(pred: DataFrame, label: str = TARGET, prediction: str = "p
                         F.sqrt(F.try_divide(F.col("_sse"), F.col("n"))).alias("rmse"))
 
 
-class RegressionRun:
-    """Fitted regressors on one table set, shared by the jobs of one process."""
-
-    _cache: dict[tuple, RegressionRun] = {}
+def model_input(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The split rows with their feature vector, stored in the shared folder."""
+    return materialize(spark, _assembled(split_rows(feature_mart(spark, base_dir))), "model_input")
 
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        split = split_rows(feature_mart(spark, base_dir))
-        self.data = materialize(spark, _assembled(split), "model_input")
-        self.train = self.data.filter(F.col("split") == "train")
-        self.test = self.data.filter(F.col("split") == "test")
-        self.models = {}
 
-    @classmethod
-    def get(cls, spark: SparkSession, base_dir: str) -> RegressionRun:
-        key = (id(spark), base_dir)
-        if key not in cls._cache:
-            cls._cache[key] = cls(spark, base_dir)
-        return cls._cache[key]
+def _trained(spark: SparkSession, name: str, data: DataFrame):
+    """A model of the training rows, saved in the shared folder."""
+    model = fit_model(name, data.filter("split = 'train'"))
+    model.write().overwrite().save(fresh_dir(spark, "models", name))
+    return model
 
-    def model(self, name: str):
-        if name not in self.models:
-            fitted = _estimator(name).fit(self.train)
-            fitted.write().overwrite().save(fresh_dir(self.spark, "models", name))
-            self.models[name] = fitted
-        return self.models[name]
 
-    def score(self, name: str) -> DataFrame:
-        pred = self.model(name).transform(self.test)
-        n_train = self.train.count()
-        return regression_scores(pred).select(
-            F.lit(name).alias("model"), F.lit(n_train).cast("bigint").alias("n_train"),
-            F.col("n").alias("n_test"), "r2", "rmse")
+def _test_scores(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    data = model_input(spark, base_dir)
+    scores = regression_scores(_trained(spark, name, data).transform(data.filter("split = 'test'")))
+    n_train = data.filter("split = 'train'").count()
+    return scores.select(F.lit(name).alias("model"), F.lit(n_train).cast("bigint").alias("n_train"),
+                         F.col("n").alias("n_test"), "r2", "rmse")
 
 
 def train_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random forest (200 trees, depth 15, all features per split) scored on the test rows."""
-    return RegressionRun.get(spark, base_dir).score("random_forest")
+    return _test_scores(spark, base_dir, "random_forest")
 
 
 def train_gradient_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gradient-boosted trees (200 stages, depth 5, rate 0.1) scored on the test rows."""
-    return RegressionRun.get(spark, base_dir).score("gradient_boosting")
+    return _test_scores(spark, base_dir, "gradient_boosting")
 
 
 def predict_actual_vs_predicted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test rows with the actual rate next to both models' predictions."""
-    run = RegressionRun.get(spark, base_dir)
-    rf = run.model("random_forest").transform(run.test).select(
-        "area_id", "year_month", F.col(TARGET).alias("actual"), F.col("prediction").alias("rf_prediction"))
-    gbt = run.model("gradient_boosting").transform(run.test).select(
-        "area_id", "year_month", F.col("prediction").alias("gbt_prediction"))
-    return rf.join(gbt, ["area_id", "year_month"])
+    data = model_input(spark, base_dir)
+    forest = _trained(spark, "random_forest", data).setPredictionCol("rf_prediction")
+    boosted = _trained(spark, "gradient_boosting", data).setPredictionCol("gbt_prediction")
+    return boosted.transform(forest.transform(data.filter("split = 'test'"))).select(
+        "area_id", "year_month", F.col(TARGET).alias("actual"), "rf_prediction", "gbt_prediction")
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Impurity-based importances of the fitted forest, ranked (ties by name)."""
-    model = RegressionRun.get(spark, base_dir).model("random_forest")
+    model = _trained(spark, "random_forest", model_input(spark, base_dir))
     values = model.featureImportances.toArray().tolist()
     rows = sorted(zip(FEATURES, values), key=lambda fv: (-fv[1], fv[0]))
     schema = "feature string, importance double, rank int"
@@ -194,20 +185,22 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cross_validate_models(spark: SparkSession, base_dir: str, k: int = FOLDS) -> DataFrame:
-    """Per model and contiguous fold, R-squared of a model fitted on the other folds."""
-    run = RegressionRun.get(spark, base_dir)
-    folded = materialize(spark, with_folds(run.data, k), "cv_input")
-    results = []
-    for name in ("random_forest", "gradient_boosting"):
-        for fold in range(k):
-            model = _estimator(name).fit(folded.filter(F.col("fold") != fold))
-            scored = regression_scores(model.transform(folded.filter(F.col("fold") == fold)))
-            results.append(scored.select(F.lit(name).alias("model"), F.lit(fold).alias("fold"),
-                                         F.col("n").alias("n_eval"), "r2"))
-    out = results[0]
-    for df in results[1:]:
-        out = out.unionByName(df)
-    return out
+    """Per model and contiguous fold, R-squared of a model fitted on the other folds.
+
+    Growing trees takes many short Spark jobs, so all models are fitted at the same time.
+    """
+    folded = materialize(spark, with_folds(model_input(spark, base_dir), k), "cv_input")
+
+    def score(name: str, fold: int) -> tuple:
+        model = fit_model(name, folded.filter(F.col("fold") != fold), at_once=len(runs))
+        scores = regression_scores(model.transform(folded.filter(F.col("fold") == fold))).first()
+        return name, fold, scores["n"], scores["r2"]
+
+    runs = [(name, fold) for name in ("random_forest", "gradient_boosting") for fold in range(k)]
+    with ThreadPoolExecutor(len(runs)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(score), *run) for run in runs]
+        rows = [run.result() for run in started]
+    return spark.createDataFrame(rows, "model string, fold int, n_eval bigint, r2 double")
 
 
 # ------------------------------------------------------------------ clustering
@@ -252,106 +245,55 @@ def _points(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(spark, vec.select("area_id", "features"), "profile_points")
 
 
-def _kmeans(k: int):
-    return KMeans(k=k, seed=42, maxIter=300, tol=1e-9, featuresCol="features", predictionCol="cluster")
+def fit_clusters(points: DataFrame, k: int):
+    """k-means, run until the centres stay where they are."""
+    model = KMeans(k=k, seed=42, maxIter=MAX_ITERATIONS, tol=1e-9, featuresCol="features",
+                   predictionCol="cluster").fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"k-means with {k} clusters still moves after {MAX_ITERATIONS} iterations")
+    return model
 
 
-def euclidean_silhouette(spark: SparkSession, assigned: DataFrame, n_points: int) -> float:
-    """Mean silhouette with Euclidean distance (a point alone in its cluster scores 0).
+def sweep(spark: SparkSession, points: DataFrame, ks=range(2, 10)) -> DataFrame:
+    """Silhouette for each number of clusters below the number of points.
 
-    Needs all pairwise distances; the point set is broadcast only when it holds
-    at most EXACT_SILHOUETTE_MAX_POINTS rows (checked by ``n_points``), and each
-    task scores its own partition of points against it with numpy. Larger sets
-    fall back to Spark's squared-Euclidean silhouette.
+    With squared Euclidean distance the silhouette follows from sums per cluster,
+    so its cost grows linearly with the points.
     """
-    if n_points > EXACT_SILHOUETTE_MAX_POINTS:
-        return ClusteringEvaluator(featuresCol="features", predictionCol="cluster").evaluate(assigned)
-    arr = assigned.select(vector_to_array("features").alias("x"), "cluster")
-    local = arr.toPandas()
-    all_x = np.vstack(local["x"].to_numpy()) if len(local) else np.zeros((0, len(PROFILE_COLUMNS)))
-    all_c = local["cluster"].to_numpy()
-    shared = spark.sparkContext.broadcast((all_x, all_c))
-
-    def score(batches):
-        xs, cs = shared.value
-        labels = np.unique(cs)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.vstack(pdf["x"].to_numpy())
-            own = pdf["cluster"].to_numpy()
-            d = np.sqrt(((x[:, None, :] - xs[None, :, :]) ** 2).sum(axis=2))
-            means = np.stack([d[:, cs == lab].sum(axis=1) for lab in labels], axis=1)
-            sizes = np.array([(cs == lab).sum() for lab in labels])
-            own_idx = np.searchsorted(labels, own)
-            own_size = sizes[own_idx]
-            a = np.where(own_size > 1, means[np.arange(len(own)), own_idx] / np.maximum(own_size - 1, 1), 0.0)
-            other = means / sizes
-            other[np.arange(len(own)), own_idx] = np.inf
-            b = other.min(axis=1)
-            s = np.where(own_size > 1, (b - a) / np.maximum(np.maximum(a, b), 1e-300), 0.0)
-            yield pd.DataFrame({"s": s})
-
-    scores = arr.mapInPandas(score, "s double")
-    return float(scores.agg(F.avg("s")).first()[0])
-
-
-def sweep(spark: SparkSession, points: DataFrame, ks=range(2, 10)) -> DataFrame:
+    measure = ClusteringEvaluator(featuresCol="features", predictionCol="cluster", distanceMeasure="squaredEuclidean")
     n = points.count()
-    rows = []
-    for k in ks:
-        if k >= n:
-            continue
-        assigned = _kmeans(k).fit(points).transform(points)
-        rows.append((k, euclidean_silhouette(spark, assigned, n)))
+    rows = [(k, measure.evaluate(fit_clusters(points, k).transform(points))) for k in ks if k < n]
     best = max(rows, key=lambda r: (r[1], -r[0]))[0] if rows else None
     return spark.createDataFrame([(k, s, k == best) for k, s in rows], "k int, silhouette double, is_best boolean")
 
 
-def kmeans_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+def cluster_count_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """k-means for k = 2..9 on standardized area profiles; silhouette per k, best k marked."""
     return sweep(spark, _points(spark, base_dir))
 
 
-def best_k(sweep_df: DataFrame) -> int:
-    return int(sweep_df.filter("is_best").first()["k"])
-
-
-_ASSIGNMENTS: dict[tuple, DataFrame] = {}
+def assign_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster of every profiled area at the best k, stored in the shared folder."""
+    points = _points(spark, base_dir)
+    k = sweep(spark, points).filter("is_best").first()["k"]
+    assigned = fit_clusters(points, k).transform(points).select("area_id", F.col("cluster").cast("int"))
+    return materialize(spark, assigned, "cluster_assignment")
 
 
-def assign_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cluster of every profiled area at the best k, stored in the shared folder
-    (computed once per session and table set)."""
-    key = (id(spark), base_dir)
-    if key not in _ASSIGNMENTS:
-        points = _points(spark, base_dir)
-        k = best_k(sweep(spark, points))
-        assigned = _kmeans(k).fit(points).transform(points).select("area_id", F.col("cluster").cast("int"))
-        _ASSIGNMENTS[key] = materialize(spark, assigned, "cluster_assignment")
-    return _ASSIGNMENTS[key]
-
-
-def cluster_areas(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every profiled area with its cluster at the best k (assignment table saved)."""
+def area_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every profiled area with its cluster at the best k."""
     names = area_dimension(as_tables(spark, base_dir)).select("area_id", "area_name")
     return assign_clusters(spark, base_dir).join(names, "area_id", "left").select("area_id", "area_name", "cluster")
 
 
-def cluster_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per cluster: sorted member names, size, mean and sample std of each indicator."""
-    assigned = assign_clusters(spark, base_dir)
-    profile = indicator_profile(feature_mart(spark, base_dir))
-    joined = profile.join(assigned, "area_id")
+def area_cluster_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cluster: size, mean and sample deviation of each indicator (NULL for a single member)."""
+    joined = indicator_profile(feature_mart(spark, base_dir)).join(assign_clusters(spark, base_dir), "area_id")
     stats = []
     for c in PROFILE_COLUMNS:
-        stats += [F.avg(c).alias(f"{c}_mean"), F.stddev_samp(c).alias(f"{c}_std")]
-    out = joined.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"),
-                                        F.sort_array(F.collect_list("area_name")).alias("members"), *stats)
-    # a single member has no sample deviation: NULL, not NaN
-    return out.select("cluster", "n", "members", *[
-        F.when(F.col("n") > 1, F.col(c)).alias(c) if c.endswith("_std") else F.col(c)
-        for c in out.columns if c not in ("cluster", "n", "members")])
+        spread = F.when(F.count(F.lit(1)) > 1, F.stddev_samp(c))
+        stats += [F.avg(c).alias(f"{c}_mean"), spread.alias(f"{c}_std")]
+    return joined.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), *stats)
 
 
 def pca_projection(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
@@ -362,8 +304,6 @@ def pca_projection(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
     return arr.select("area_id", F.col("p")[0].alias("pc1"), F.col("p")[1].alias("pc2"))
 
 
-
-
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the deterministic steps, over the raw tables.
 _MART_CTE = (

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.text import year_of
-from monthwise.operators.ranking import rank_within, top_k_per_group
+from monthwise.operators.position import global_positions
+from monthwise.operators.ranking import top_k_per_group
 from monthwise.operators.yearly import prior_year_value
 from monthwise.plans.dimensions import area_dimension
 from monthwise.plans.facts import FACT_CTES_SQL, industry_fact, insurance_fact, population_fact, survey_fact
@@ -74,18 +75,20 @@ def area_rank_shift(spark, base_dir: str) -> DataFrame:
     held in the same province the year before and the change
     (``prior_rank - rate_rank``: positive when the area moved towards the top).
 
-    Month rows are reduced to one row per (area, year) with a partial
-    aggregate before any shuffle, so the ranking window sorts at most the
-    areas of one province for one year: bounded by the area register, not by
-    the number of delivered rows. The prior rank is a range frame of exactly
-    one calendar year, so a missing year leaves it NULL instead of bridging.
+    Month rows are reduced to one row per (area, year) before any shuffle. The rank
+    is the distance to the first area of the province and year in one order of all
+    rows, so a large province is sorted by many tasks. The prior rank is a range
+    frame of exactly one calendar year, so a missing year leaves it NULL.
     """
     t = as_tables(spark, base_dir)
     fact = _with_province(survey_fact(t), t).filter(F.col("unemployment_rate").isNotNull())
     yearly = fact.groupBy("province_id", "area_id", year_of("year_month").alias("year")).agg(
         F.count(F.lit(1)).alias("months"), F.avg("unemployment_rate").alias("mean_rate"))
-    ranked = rank_within(yearly, ["province_id", "year"],
-                         [F.round("mean_rate", 9).desc(), F.col("area_id")], "rate_rank")
+    placed = global_positions(yearly.withColumn("_falling", -F.round("mean_rate", 9)),
+                              "province_id", "year", "_falling", "area_id")
+    first = placed.groupBy("province_id", "year").agg(F.min("position").alias("_first"))
+    ranked = placed.join(first, ["province_id", "year"]).withColumn(
+        "rate_rank", (F.col("position") - F.col("_first") + 1).cast("int"))
     shifted = (ranked.withColumn("prior_rank", prior_year_value(["province_id", "area_id"], "year", "rate_rank"))
                .withColumn("rank_change", F.col("prior_rank") - F.col("rate_rank")))
     names = area_dimension(t).select("area_id", "area_name")

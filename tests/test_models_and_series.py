@@ -70,34 +70,26 @@ def test_short_series_is_rejected(spark):
         timeseries.additive_decomposition(short, "year_month", "v", 12)
 
 
-def test_exact_silhouette_matches_brute_force(spark):
-    from pyspark.ml.linalg import Vectors
-
-    # made-up points: two tight groups, one far point alone in its cluster
-    pts = [(0.0, 0.0), (0.1, 0.0), (0.0, 0.2), (5.0, 5.0), (5.1, 5.2), (20.0, 0.0)]
-    labels = [0, 0, 0, 1, 1, 2]
-    from pyspark.ml.linalg import VectorUDT
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField("features", VectorUDT()), T.StructField("cluster", T.IntegerType())])
-    df = spark.createDataFrame([(Vectors.dense(p), c) for p, c in zip(pts, labels)], schema)
-    got = ml.euclidean_silhouette(spark, df, len(pts))
-    x = np.array(pts)
-    dist = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
-    s = []
+def test_silhouette_matches_brute_force(spark):
+    from pyspark.ml.feature import VectorAssembler
+
+    # made-up points: two tight groups, each found for k = 2
+    x = np.array([(0.0, 0.0), (0.1, 0.0), (0.0, 0.2), (5.0, 5.0), (5.1, 5.2)])
+    labels = np.array([0, 0, 0, 1, 1])
+    points = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(
+        spark.createDataFrame(x.tolist(), "x double, y double"))
+    got = ml.sweep(spark, points, [2]).first()["silhouette"]
+    dist = ((x[:, None] - x[None]) ** 2).sum(-1)
+    scores = []
     for i, c in enumerate(labels):
-        own = [j for j, cj in enumerate(labels) if cj == c and j != i]
-        if not own:
-            s.append(0.0)
-            continue
-        a = dist[i, own].mean()
-        b = min(dist[i, [j for j, cj in enumerate(labels) if cj == o]].mean() for o in set(labels) - {c})
-        s.append((b - a) / max(a, b))
-    assert abs(got - np.mean(s)) < 1e-12
+        near = dist[i, (labels == c) & (np.arange(len(x)) != i)].mean()
+        far = dist[i, labels != c].mean()
+        scores.append((far - near) / max(near, far))
+    assert abs(got - np.mean(scores)) < 1e-9
 
 
 def test_sweep_marks_one_best_k(spark, sf_tiny):
-    sweep = ml.kmeans_sweep(spark, sf_tiny).toPandas()
+    sweep = ml.cluster_count_sweep(spark, sf_tiny).toPandas()
     assert sweep["is_best"].sum() == 1
     assert sweep["silhouette"].between(-1, 1).all()
     best = sweep.loc[sweep["is_best"], "k"].iloc[0]
@@ -111,14 +103,15 @@ def test_pca_columns_uncorrelated_and_ordered(spark, sf_tiny):
     assert pcs["pc1"].var() >= pcs["pc2"].var() - 1e-12
 
 
-def test_cluster_profile_follows_assignment(spark, sf_tiny):
-    assigned = ml.cluster_areas(spark, sf_tiny).toPandas()
-    profile = ml.cluster_profile(spark, sf_tiny).toPandas()
-    assert sorted(profile["cluster"]) == list(range(assigned["cluster"].nunique()))
-    assert profile["n"].sum() == len(assigned)
-    for _, row in profile.iterrows():
-        members = sorted(assigned.loc[assigned["cluster"] == row["cluster"], "area_name"])
-        assert list(row["members"]) == members
+def test_cluster_statistics_follow_assignment(spark, sf_tiny):
+    assigned = ml.area_clusters(spark, sf_tiny).toPandas()
+    found = ml.area_cluster_statistics(spark, sf_tiny).toPandas().set_index("cluster")
+    profile = ml.area_indicator_profile(spark, sf_tiny).toPandas().merge(assigned[["area_id", "cluster"]], on="area_id")
+    assert found["n"].to_dict() == profile.groupby("cluster").size().to_dict()
+    for c in ml.PROFILE_COLUMNS:
+        groups = profile.groupby("cluster")[c]
+        np.testing.assert_allclose(found[f"{c}_mean"].sort_index(), groups.mean(), rtol=1e-9)
+        np.testing.assert_allclose(found[f"{c}_std"].sort_index().astype(float), groups.std(), rtol=1e-6, atol=1e-12)
 
 
 def test_regressors_obey_score_laws(spark, sf_tiny):

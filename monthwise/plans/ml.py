@@ -37,7 +37,9 @@ GBT_PARAMS = {"maxIter": 200, "maxDepth": 5, "stepSize": 0.1, "lossType": "squar
 TRAIN_FRACTION = 0.8
 FOLDS = 5
 #: Rows that one task holds while trees are grown, at most.
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 50_000
+#: Megabytes of node statistics that one task may hold.
+TASK_MEMORY = 256
 #: k-means must have settled by then.
 MAX_ITERATIONS = 1000
 
@@ -116,12 +118,12 @@ def fit_model(name: str, rows: DataFrame, at_once: int = 1):
     """Fit a regressor; equal rows give an equal model.
 
     Bootstrap samples depend on which task holds a row and where, so the rows are
-    first laid out by their position. Every task sums statistics for all open nodes,
-    so models that are fitted ``at_once`` share the cores instead of all using each.
+    first laid out by their position. Models that are fitted ``at_once`` share the
+    memory for node statistics; less of it means more passes, not another model.
     """
     estimator = RandomForestRegressor(**RF_PARAMS) if name == "random_forest" else GBTRegressor(**GBT_PARAMS)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, cores // at_once, math.ceil(rows.count() / ROWS_PER_TASK))
+    estimator = estimator.setMaxMemoryInMB(max(32, TASK_MEMORY // at_once))
+    tasks = max(1, math.ceil(rows.count() / ROWS_PER_TASK))
     laid_out = rows.repartition(tasks, "position").sortWithinPartitions("position")
     return estimator.setLabelCol(TARGET).setFeaturesCol("features").fit(laid_out)
 

@@ -12,6 +12,7 @@ documents (counted through all tasks) go to which sequence and place.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -59,45 +60,87 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, schema)
 
 
-def _fullest(counts: np.ndarray, room: int) -> list[int]:
+class _Lengths:
+    """Numbers of documents by length, with the lengths present also as the bits of two integers.
+
+    Finding the longest length that fits, or two that fill a room exactly, is then one
+    operation on a few hundred bytes. Bit n of ``present`` stands for length n, in
+    ``mirrored`` it is bit ``top - n``.
+    """
+
+    def __init__(self, counts: list[int], present: int, mirrored: int):
+        self.counts, self.present, self.mirrored, self.top = counts, present, mirrored, len(counts) - 1
+
+    @classmethod
+    def of(cls, counts: np.ndarray) -> _Lengths:
+        lengths = np.flatnonzero(counts).tolist()
+        return cls(counts.tolist(), sum(1 << n for n in lengths), sum(1 << (len(counts) - 1 - n) for n in lengths))
+
+    def copy(self) -> _Lengths:
+        return _Lengths(self.counts.copy(), self.present, self.mirrored)
+
+    def add(self, length: int, number: int) -> None:
+        before = self.counts[length]
+        self.counts[length] = before + number
+        if (before == 0) != (before + number == 0):
+            self.present ^= 1 << length
+            self.mirrored ^= 1 << (self.top - length)
+
+    def longest(self, room: int) -> int:
+        """The longest length up to ``room``, 0 if there is none."""
+        return max((self.present & ((2 << room) - 1)).bit_length() - 1, 0)
+
+
+def _fullest(left: _Lengths, room: int) -> list[int]:
     """Lengths that fill the room greedily, each the longest that still fits."""
     chosen: list[int] = []
-    left = counts.copy()
-    while room > 0:
-        fits = np.flatnonzero(left[: room + 1])
-        if not len(fits):
-            break
-        longest = int(fits[-1])
-        number = min(int(left[longest]), room // longest)
+    upto = room
+    while longest := left.longest(min(room, upto)):
+        number = min(left.counts[longest], room // longest)
         chosen += [longest] * number
-        left[longest] -= number
         room -= longest * number
+        upto = longest - 1
     return chosen
 
 
-def undominated_fillings(counts: np.ndarray, room: int, most: int) -> list[list[int]]:
+def _fullest_pairs(left: _Lengths, room: int, single: int, most: int) -> list[tuple[int, int]]:
+    """Pairs longer than ``single`` together, the longest first, each with the longest second beside its first."""
+    pairs: list[tuple[int, int]] = []
+    firsts = 0
+    for total in range(min(room, 2 * single), single, -1):
+        shift = left.top - total
+        other = left.mirrored >> shift if shift >= 0 else left.mirrored << -shift
+        fits = left.present & other & ~firsts
+        while fits:
+            first = (fits & -fits).bit_length() - 1
+            fits &= fits - 1
+            if 2 * first != total or left.counts[first] > 1:
+                pairs.append((first, total - first))
+                firsts |= 1 << first
+                if len(pairs) == most:
+                    return pairs
+    return pairs
+
+
+def undominated_fillings(left: _Lengths, room: int, most: int) -> list[list[int]]:
     """Ways to fill ``room``, the fullest first.
 
     A filling is dominated if its documents fit into the places of another one:
     with the longest single document s that fits, only pairs longer than s remain,
-    and beside the first of a pair, only the longest second.
+    and beside the first of a pair, only the longest second. So a single document
+    that fills the room is the only way; several that fill it are not, as later
+    sequences may need them.
     """
-    fits = np.flatnonzero(counts[: room + 1])
-    if not len(fits):
+    single = left.longest(room)
+    if not single:
         return [[]]
-    single = int(fits[-1])
-    found = {tuple(_fullest(counts, room))}
-    upto = np.maximum.accumulate(np.where(counts[: room + 1] > 0, np.arange(room + 1), 0))
-    second = upto[room - fits]
-    alone = (second == fits) & (counts[fits] < 2)
-    second = np.where(alone, upto[np.maximum(fits - 1, 0)], second)
-    total = np.where(second > 0, fits + second, 0)
-    for i in np.argsort(-total, kind="stable")[:most]:
-        if total[i] > single:
-            pair = [int(fits[i]), int(second[i])]
-            left = counts.copy()
-            np.subtract.at(left, pair, 1)
-            found.add(tuple(sorted(pair + _fullest(left, room - sum(pair)), reverse=True)))
+    found = {tuple(_fullest(left, room))}
+    for pair in _fullest_pairs(left, room, single, most):
+        for length in pair:
+            left.add(length, -1)
+        found.add(tuple(sorted([*pair, *_fullest(left, room - sum(pair))], reverse=True)))
+        for length in pair:
+            left.add(length, 1)
     return [list(f) for f in sorted(found, key=lambda f: (-sum(f), len(f), f))[:most]]
 
 
@@ -107,38 +150,37 @@ def plan_sequences(counts: np.ndarray, capacity: int = CAPACITY, nodes: int = SE
     ``counts[n]`` is the number of documents of n tokens. The first descent takes
     the fullest filling each time, a best-fit plan; it is the plan to beat.
     """
-    counts = counts.astype(np.int64).copy()
+    counts = counts.astype(np.int64)
     total = int((counts * np.arange(len(counts))).sum())
     least = -(-total // capacity)
     best: list[tuple[list[int], int]] = []
     best_size = -1
-    stack: list[tuple[np.ndarray, list[tuple[list[int], int]], int, int, list[int] | None]] = [(counts, [], 0, 0, None)]
+    stack: list[tuple[_Lengths, list[tuple[list[int], int]], int, int, list[int] | None]] = [
+        (_Lengths.of(counts), [], 0, 0, None)]
     opened = 0
     while stack:
         left, plan, size, waste, filling = stack.pop()
-        left, plan = left.copy(), list(plan)
         while True:
             if best_size >= 0 and waste > (best_size - 1) * capacity - total:
                 break  # even with no further waste this plan is no shorter
             if filling is None:
-                present = np.flatnonzero(left)
-                if not len(present):
+                longest = left.longest(capacity)
+                if not longest:
                     if best_size < 0 or size < best_size:
                         best, best_size = plan, size
                     break
-                longest = int(present[-1])
-                left[longest] -= 1
+                left.add(longest, -1)
                 ways = undominated_fillings(left, capacity - longest, BRANCHES if opened < nodes else 1)
-                left[longest] += 1
-                full = sum(ways[0]) == capacity - longest  # no other filling wastes less
+                left.add(longest, 1)
                 for way in reversed(ways[1:]):
-                    if opened < nodes and not full:
+                    if opened < nodes:
                         opened += 1
                         stack.append((left.copy(), list(plan), size, waste, [longest, *way]))
                 filling = [longest, *ways[0]]
-            lengths, needed = np.unique(filling, return_counts=True)
-            times = int((left[lengths] // needed).min())
-            left[lengths] -= needed * times
+            needed = Counter(filling)
+            times = min(left.counts[length] // number for length, number in needed.items())
+            for length, number in needed.items():
+                left.add(length, -number * times)
             plan.append((filling, times))
             size += times
             waste += times * (capacity - sum(filling))

@@ -130,6 +130,13 @@ def test_plan_beats_best_fit():
     assert sum(times for _, times in packing.plan_sequences(counts, 10)) == 2
 
 
+@pytest.mark.parametrize("copies", [1, 2, 1000])
+def test_plan_looks_past_a_full_first_sequence(copies):
+    # 2146 + 975 + 975 fills a sequence but takes the 975s that 1560 + 1561 need
+    counts = copies * np.bincount([2146, 1755, 195, 1560, 1560, 1561, 1561, 975, 975], minlength=4097)
+    assert sum(times for _, times in packing.plan_sequences(counts)) == 3 * copies
+
+
 def luhn(digits: str) -> bool:
     return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
 

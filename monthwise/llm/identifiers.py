@@ -1,11 +1,13 @@
 """Personal identifiers: fixed forms, and others found by the contexts they share.
 
 E-mail addresses, IP addresses, card numbers and phone numbers of fixed forms
-are the seeds. Every word with enough digits is a candidate instance; the word
-before it and its shape make a lexical pattern. A pattern is trusted as far as
-the instances it brings are known identifiers of one kind, an instance as far as
-its patterns are trusted. A few rounds over the graph of patterns and instances
-settle the scores, and instances above ``LEAST_TRUST`` become identifiers too.
+are the seeds. Every other word with a digit or an @, and every number written in
+several groups, is a candidate. Seeds and candidates are instances; the nearest
+word before or after one and its shape make a lexical pattern. A pattern is
+trusted as far as the instances it brings are known identifiers of one kind, an
+instance as far as its patterns are trusted. A few rounds over the graph of
+patterns and instances settle the scores. Candidates that equal a seed or reach
+``LEAST_TRUST`` become identifiers too.
 """
 
 from __future__ import annotations
@@ -27,17 +29,21 @@ _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-#: Words with a digit; the candidates of the contextual search.
-_CODE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
-
-#: Digits a candidate needs.
-CODE_DIGITS = 7
+#: The candidates of the contextual search: words with a digit or an @, and numbers in groups.
+_CODE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+_GROUPS = r"(?<![0-9])\(?[0-9]++(?:\)?[\x20.-]?\(?[0-9]++)++"
+
+#: Digits that a phone number keeps at least when written without its first groups.
+LOCAL_DIGITS = 7
+#: Characters searched for the nearest word on each side.
+CONTEXT = 64
 ROUNDS = 3
 #: Trust an instance needs, and known instances a pattern needs to be trusted at all.
 LEAST_TRUST, LEAST_SEEDS = 0.9, 3
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
-_MATCHES = "array<struct<start:int,end:int,hit:string,before:string>>"
+_MATCHES = "array<struct<start:int,end:int,hit:string,before:string,after:string>>"
+_INSTANCES = "array<struct<start:int,end:int,instance:string,before:string,after:string,seed:int>>"
 _STATE = f"struct<at:int,out:{_MATCHES}>"
 
 
@@ -46,7 +52,7 @@ def _digits(text: Column) -> Column:
 
 
 def _with_matches(docs: DataFrame, name: str, pattern: str, possible: Column) -> DataFrame:
-    """Add the matches of a pattern with their places in code points and the text before each.
+    """Add the matches of a pattern with their places in code points and the text around each.
 
     The text is split at the matches; the lengths of the parts give the places.
     """
@@ -57,7 +63,9 @@ def _with_matches(docs: DataFrame, name: str, pattern: str, possible: Column) ->
     def step(state: Column, i: Column) -> Column:
         start = state["at"] + F.char_length(F.get(parts, i))
         end = start + F.char_length(F.get(hits, i))
-        found = F.struct(start.alias("start"), end.alias("end"), F.get(hits, i).alias("hit"), F.get(parts, i).alias("before"))
+        found = F.struct(start.alias("start"), end.alias("end"), F.get(hits, i).alias("hit"),
+                         F.right(F.get(parts, i), F.lit(CONTEXT)).alias("before"),
+                         F.left(F.get(parts, i + 1), F.lit(CONTEXT)).alias("after"))
         return F.struct(end.alias("at"), F.concat(state["out"], F.array(found)).alias("out")).cast(_STATE)
 
     numbers = F.when(F.size(hits) > 0, F.sequence(F.lit(0), F.size(hits) - 1))
@@ -65,13 +73,21 @@ def _with_matches(docs: DataFrame, name: str, pattern: str, possible: Column) ->
     return docs.withColumn(name, F.coalesce(found, F.array().cast(_MATCHES))).drop(parts, hits)
 
 
+def _instance(x: Column, text: Column, seed: Column, start: Column | None = None) -> Column:
+    start = x["start"] if start is None else start
+    return F.struct(start.alias("start"), (start + F.char_length(text)).alias("end"), text.alias("instance"),
+                    x["before"].alias("before"), x["after"].alias("after"), seed.alias("seed"))
+
+
 def _fixed_forms(docs: DataFrame) -> DataFrame:
-    """Add _base, the spans of the fixed forms in order, and _codes, the words with digits."""
+    """Add _base, the spans of the fixed forms in order, and _instances, these and all candidates beside them."""
     has_digit = F.col("_text").rlike("[0-9]")
     docs = docs.withColumn("_text", F.coalesce("text", F.lit(""))).withColumn("_digit", has_digit)
-    docs = _with_matches(docs, "_email", _EMAIL, F.contains("_text", F.lit("@")))
-    for name, pattern in (("_ip", _IP), ("_card", _CARD), ("_code", _CODE)):
+    has_at = F.contains("_text", F.lit("@"))
+    docs = _with_matches(docs, "_email", _EMAIL, has_at)
+    for name, pattern in (("_ip", _IP), ("_card", _CARD), ("_groups", _GROUPS)):
         docs = _with_matches(docs, name, pattern, F.col("_digit"))
+    docs = _with_matches(docs, "_code", _CODE, F.col("_digit") | has_at)
     docs = _with_matches(docs, "_phone", _PHONE, F.contains("_text", F.lit("+")))
     valid = {
         "email": lambda x: F.lit(True),
@@ -79,36 +95,67 @@ def _fixed_forms(docs: DataFrame) -> DataFrame:
         "card": lambda x: F.length(_digits(x["hit"])).between(12, 19) & F.call_function("luhn_check", _digits(x["hit"])),
         "phone": lambda x: F.length(_digits(x["hit"])).between(9, 15),
     }
+    for kind in KINDS:
+        docs = docs.withColumn(f"_{kind}", F.filter(f"_{kind}", valid[kind]))
 
     def spans_of(number: int, kind: str) -> Column:
-        return F.transform(F.filter(f"_{kind}", valid[kind]), lambda x: F.struct(
+        return F.transform(f"_{kind}", lambda x: F.struct(
             x["start"].alias("start"), F.lit(number).alias("kind"), x["end"].alias("end")))
 
+    def seeds_of(number: int, kind: str) -> Column:
+        return F.transform(f"_{kind}", lambda x: _instance(x, x["hit"], F.lit(number))).cast(_INSTANCES)
+
+    def local_numbers(x: Column) -> Column:
+        """The phone number without its first groups, as it is written near its place."""
+        groups = F.split(x["hit"], " +")
+        tails = F.transform(F.sequence(F.lit(2), F.greatest(F.size(groups), F.lit(2))), lambda i: F.array_join(
+            F.slice(groups, i, F.size(groups)), " "))
+        fits = F.filter(tails, lambda t: (F.length(_digits(t)) >= LOCAL_DIGITS) & t.rlike("[0-9][^0-9]+[0-9]"))
+        return F.transform(fits, lambda t: _instance(x, t, F.lit(KINDS.index("phone")))).cast(_INSTANCES)
+
+    def core(x: Column) -> Column:
+        """The word without the punctuation around it."""
+        skipped = F.char_length(F.regexp_extract(x["hit"], r"^([^A-Za-z0-9+]*+)", 1))
+        text = F.regexp_replace(x["hit"], r"^[^A-Za-z0-9+]++|(?<![^A-Za-z0-9])[^A-Za-z0-9]++$", "")
+        return _instance(x, text, F.lit(None).cast("int"), x["start"] + skipped)
+
     spans = [spans_of(number, kind) for number, kind in enumerate(KINDS)]
-    return (docs.withColumn("_base", F.sort_array(F.concat(*spans)).cast(_SPANS))
-            .withColumn("_codes", F.filter("_code", lambda x: F.length(_digits(x["hit"])) >= CODE_DIGITS))
-            .drop("_email", "_ip", "_card", "_code", "_phone", "_digit"))
+    docs = docs.withColumn("_base", F.sort_array(F.concat(*spans)).cast(_SPANS))
+    several = F.filter("_groups", lambda x: F.contains(x["hit"], F.lit(" ")) & (F.length(_digits(x["hit"])) <= 19))
+    candidates = F.concat(F.transform("_code", core).cast(_INSTANCES), F.transform(
+        several, lambda x: _instance(x, x["hit"], F.lit(None).cast("int"))).cast(_INSTANCES))
+    beside = F.filter(candidates, lambda c: ~F.exists("_base", lambda b: (b["start"] < c["end"]) & (b["end"] > c["start"])))
+    seeds = [seeds_of(number, kind) for number, kind in enumerate(KINDS)]
+    return (docs.withColumn("_instances", F.concat(*seeds, F.flatten(F.transform("_phone", local_numbers)), beside))
+            .drop("_email", "_ip", "_card", "_code", "_groups", "_phone", "_digit"))
 
 
 def _candidates(scanned: DataFrame) -> DataFrame:
-    """One row per word with digits: place, instance, pattern and the kind of a seed it holds."""
-    code = scanned.select("doc_id", "_key", "_base", F.explode("_codes").alias("c"))
-    core = F.regexp_replace("c.hit", r"^[^A-Za-z0-9+]+|[^A-Za-z0-9]+$", "")
-    shape = F.regexp_replace(F.regexp_replace(core, "[0-9]", "9"), "[A-Za-z]+", "a")
-    inside = F.filter("_base", lambda b: (b["start"] < F.col("c.end")) & (b["end"] > F.col("c.start")))
-    word = F.lower(F.regexp_extract("c.before", r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1))
-    skipped = F.char_length(F.regexp_extract("c.hit", r"^([^A-Za-z0-9+]*)", 1))
-    return code.select(
-        "doc_id", "_key", (F.col("c.start") + skipped).alias("start"), core.alias("instance"),
-        F.concat_ws(" ", word, shape).alias("pattern"), F.get(inside, F.lit(0))["kind"].alias("seed"))
+    """One row per instance in a text: place, instance, its patterns and the kind if it is a seed.
+
+    Candidates of a shape that no seed has are left out: no pattern can bring them.
+    """
+    text = F.col("i.instance")
+    shape = (F.when(F.contains(text, F.lit("@")), "@").when(text.rlike(r"^[0-9]++(?:\.[0-9]++){3}$"), "9.9.9.9")
+             .otherwise(F.regexp_replace(F.regexp_replace(text, "[0-9]", "9"), "[A-Za-z]+", "a")))
+    before = F.lower(F.regexp_extract("i.before", r"(?<!\p{L})(\p{L}++)\P{L}*+$", 1))
+    after = F.lower(F.regexp_extract("i.after", r"^\P{L}*+(\p{L}++)", 1))
+    rows = (scanned.select("doc_id", "_key", F.explode("_instances").alias("i"))
+            .select("doc_id", "_key", "i.start", "i.end", "i.instance", "i.seed", shape.alias("shape"),
+                    before.alias("before"), after.alias("after")))
+    patterns = F.array(F.when(F.col("before") != "", F.concat_ws(" ", "before", F.lit("_"), "shape")),
+                       F.when(F.col("after") != "", F.concat_ws(" ", F.lit("_"), "shape", "after")))
+    shapes = rows.where("seed IS NOT NULL").select("shape").distinct()
+    return rows.join(shapes, "shape", "left_semi").select(
+        "doc_id", "_key", "start", "end", "instance", "seed", F.array_compact(patterns).alias("patterns"))
 
 
 def trusted_instances(candidates: DataFrame) -> DataFrame:
-    """Instances that are no seeds but that trusted patterns bring: instance, kind.
+    """Seeds and the instances that trusted patterns bring: instance, kind.
 
     Counts are combined before each shuffle, so common patterns stay small.
     """
-    edges = candidates.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
+    edges = candidates.select("instance", "seed", F.explode_outer("patterns").alias("pattern")).groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
     edges = lineage_cut(candidates.sparkSession, edges, "pattern_edges")
     known = edges.where("seed IS NOT NULL").groupBy("instance").agg(F.max("seed").alias("kind")).withColumn("trust", F.lit(1.0))
     seeds = known.select("instance", F.lit(True).alias("is_seed"))
@@ -123,7 +170,7 @@ def trusted_instances(candidates: DataFrame) -> DataFrame:
                    .groupBy("instance").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"), F.max("trust").alias("trust")))
         found = brought.join(seeds, "instance", "left_anti").where(F.col("trust") >= LEAST_TRUST)
         known = lineage_cut(candidates.sparkSession, known.join(seeds, "instance", "left_semi").unionByName(found), "known_instances")
-    return known.join(seeds, "instance", "left_anti").select("instance", "kind")
+    return known.select("instance", "kind")
 
 
 def find_identifiers(docs: DataFrame) -> DataFrame:
@@ -134,13 +181,15 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     as empty. One row per input row.
     """
     scanned = lineage_cut(docs.sparkSession, _fixed_forms(docs.select("doc_id", "text"))
-                          .select("doc_id", F.xxhash64("_text").alias("_key"), "_base", "_codes"), "fixed_forms")
-    candidates = _candidates(scanned)
+                          .select("doc_id", F.xxhash64("_text").alias("_key"), "_base", "_instances"), "fixed_forms")
+    candidates = lineage_cut(docs.sparkSession, _candidates(scanned), "identifier_candidates")
     added = (candidates.where("seed IS NULL").join(trusted_instances(candidates), "instance")
              .select("doc_id", "_key", F.struct(
-                 F.col("start"), F.col("kind"), (F.col("start") + F.char_length("instance")).alias("end")).alias("span"))
+                 F.col("start"), F.col("kind"), F.col("end")).alias("span"))
              .groupBy(F.col("doc_id").alias("_id"), F.col("_key").alias("_hash"))
-             .agg(F.collect_set("span").cast(_SPANS).alias("_added")))
+             .agg(F.collect_set("span").cast(_SPANS).alias("_added"))
+             .withColumn("_added", F.filter("_added", lambda a: ~F.exists("_added", lambda b: (  # inside a longer one
+                 b["start"] <= a["start"]) & (b["end"] >= a["end"]) & (b["end"] - b["start"] > a["end"] - a["start"])))))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_hash"))
     return scanned.join(added, same, "left").select(
         "doc_id", "_key", F.col("_base").alias("base"),

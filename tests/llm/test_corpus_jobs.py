@@ -168,6 +168,19 @@ def test_contexts_bring_unseen_identifiers(spark):
     assert [tuple(s) for s in found.where("doc_id = 99").first().spans] == [(12, 2, 28)]
 
 
+def test_every_kind_of_identifier_brings_others(spark):
+    # made-up addresses and numbers; those from 90 on have no fixed form
+    table = [(i, t) for i in range(20) for t in (
+        f"mail to ann{'abcdefghijklmnopqrst'[i]}@mail.example please", f"ping host 10.0.0.{i} today", f"call me +1 (743) 555-38{i + 10} soon")]
+    table += [(90, "mail to root@localhost please"), (91, "ping host 10.0.0.256 today"), (92, "call me (743) 555-9999 soon"),
+              (93, "her number: 555-3824"), (94, "ask (743) 555-3824."), (95, "room 555 or 10.0.0")]
+    docs = spark.createDataFrame(table, "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in identifiers.find_identifiers(docs).where("doc_id >= 90").collect()}
+    assert found == {90: [(8, 0, 22)], 91: [(10, 1, 20)], 92: [(8, 3, 22)], 93: [(12, 3, 20)], 94: [(4, 3, 18)], 95: []}
+    masked = {r.doc_id: r.text for r in identifiers.mask_identifiers(docs).where("doc_id >= 90").collect()}
+    assert masked[93] == "her number: [PHONE]" and masked[94] == "ask [PHONE]."
+
+
 def test_quality_rules(docs, none, texts):
     expected = []
     for i, text in texts:

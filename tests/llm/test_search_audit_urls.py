@@ -173,7 +173,7 @@ def test_urls_by_listed_and_mined_rules(spark):
     urls = [f"http://a{i}.example.com/de/pills-{i}" for i in range(40)] + [f"https://b{i}.example.org/x/{i}" for i in range(40)]
     urls += ["http://shop.net/pills/1", "http://shop.net/PILLS?x=1", "http://shop.net/tea/1", None, "", "no scheme.org/", "http://",
              "HTTP://Example.ORG", "http://example.org?x://y", "http://example.org/es/a#b", "http://example.org/en/15", "http://xorg/",
-             "http://a.Com/fr/", "ftp://x.com/fr\n/", "http://org/", "a://b://c.org/d", "http://shop.net/pills/1"]
+             "http://a.Com/fr/", "ftp://x.net/fr\n/", "http://org/", "a://b://c.org/d", "http://shop.net/pills/1"]
     pages = spark.createDataFrame([(i, u, "x", "y") for i, u in enumerate(urls)], "page_id long, url string, host string, token string")
     got = {r.page_id: tuple(r)[1:] for r in url_rules.judge_urls(pages, support=0.05).collect()}
     assert len(got) == len(urls)

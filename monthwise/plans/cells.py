@@ -21,6 +21,7 @@ from monthwise.functions.text import (
     period_year_month,
 )
 from monthwise.operators.latest import latest_per_key
+from monthwise.session import shared_dir
 from monthwise.sources.tables import Tables, as_tables
 
 # Label column of each single-value feed; the feed name is the table name without "_cells".
@@ -78,6 +79,8 @@ def valid_cell_rows(tables: Tables, feeds: Iterable[str] = VALUE_FEEDS) -> DataF
 
 def clean_feed_cells(tables: Tables, feeds: Iterable[str] = VALUE_FEEDS) -> DataFrame:
     """Latest delivery of every (feed, area_id, year_month, label) cell."""
+    if tables.cells is not None:
+        return tables.cells.where(F.col("feed").isin(*feeds))
     rows = valid_cell_rows(tables, feeds)
     latest = latest_per_key(rows, CELL_KEY, cluster_by=CELL_CLUSTER)
     return latest.select("feed", "area_id", "year_month", "label", "value", "loaded_at")
@@ -128,15 +131,28 @@ def quarantine_counts(routed: DataFrame) -> DataFrame:
     return routed.groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def quarantine_rejected_cells(spark, base_dir: str) -> DataFrame:
-    """Count feed rows that do not reach clean cells, by feed and reason."""
-    return quarantine_counts(routed_rows(as_tables(spark, base_dir)))
+def write_quarantine(routed: DataFrame, path: str) -> DataFrame:
+    """Store rejected rows with their reason (partitioned by feed and reason) and read them back."""
+    rejected = routed.filter(F.col("reason") != "ok")
+    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("feed", "reason").parquet(path))
+    return routed.sparkSession.read.schema(rejected.schema).parquet(path)
 
 
-def write_quarantine(routed: DataFrame, path: str) -> None:
-    """Store rejected rows with their reason (partitioned by feed and reason)."""
-    (routed.filter(F.col("reason") != "ok")
-     .write.mode("overwrite").partitionBy("feed", "reason").parquet(path))
+def quarantine_rejected_cells(spark, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write feed rows that do not reach clean cells to a quarantine table, with their reason;
+    returns the number of rows by feed and reason.
+
+    Usable rows aren't written: their number is that of all rows less the rejected ones.
+    """
+    tables = as_tables(spark, base_dir)
+    rejected = quarantine_counts(write_quarantine(routed_rows(tables), out_dir or shared_dir(spark, "quarantine")))
+    total = reduce(DataFrame.unionByName, [
+        tables[f"{feed}_cells"].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(feed).alias("feed"), F.lit("ok").alias("reason"), "rows")
+        for feed in VALUE_FEEDS])
+    less = rejected.select("feed", F.lit("ok").alias("reason"), (-F.col("rows")).alias("rows"))
+    counts = rejected.unionByName(total).unionByName(less).groupBy("feed", "reason").agg(F.sum("rows").alias("rows"))
+    return spark.createDataFrame(counts.where("rows > 0").collect(), counts.schema)  # at most five reasons a feed
 
 
 # --------------------------------------------------------------------------

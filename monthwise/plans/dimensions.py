@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.text import clean_label, industry_code, industry_name
+from monthwise.operators.store import store_table
 from monthwise.plans.cells import INDUSTRY_ITEM
+from monthwise.session import shared_dir
 from monthwise.sources.tables import Tables, as_tables
 
 
+def _stored(tables: Tables, name: str, rows: DataFrame, keys: list[str], out_dir: str | None) -> DataFrame:
+    """Replace a dimension below ``out_dir`` once its keys are unique; one read from a stored star is only returned."""
+    if tables.star_dir:
+        return rows
+    return store_table(tables.spark, name, rows, keys, out_dir or shared_dir(tables.spark, "star"))
+
+
 def province_lookup(tables: Tables) -> DataFrame:
     """alias -> (province_id, official province_name). Both inputs are fixed-size
     reference tables (17 provinces), so joins against this are broadcast."""
@@ -38,9 +47,10 @@ def area_dimension(tables: Tables) -> DataFrame:
             .select("area_id", "area_name", F.col("province_id").cast("int"), "province_name"))
 
 
-def build_area_dimension(spark, base_dir: str) -> DataFrame:
-    """Area dimension: current name and province of every registered area."""
-    return area_dimension(as_tables(spark, base_dir))
+def build_area_dimension(spark, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Area dimension: current name and province of every registered area; stored as dim_area."""
+    tables = as_tables(spark, base_dir)
+    return _stored(tables, "dim_area", area_dimension(tables), ["area_id"], out_dir)
 
 
 def industry_dimension(tables: Tables) -> DataFrame:
@@ -58,20 +68,24 @@ def industry_dimension(tables: Tables) -> DataFrame:
             .select("industry_code", "industry_name"))
 
 
-def build_industry_dimension(spark, base_dir: str) -> DataFrame:
-    """Industry dimension of letter codes and names as delivered in the industry feed."""
-    return industry_dimension(as_tables(spark, base_dir))
+def build_industry_dimension(spark, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Industry dimension of letter codes and names as delivered in the industry feed; stored as dim_industry."""
+    tables = as_tables(spark, base_dir)
+    return _stored(tables, "dim_industry", industry_dimension(tables), ["industry_code"], out_dir)
 
 
 def code_dimensions(tables: Tables) -> DataFrame:
-    """Education levels and age bands from the fixed code list."""
+    """Education levels and age bands from the fixed code list; repeated rows count once."""
     return (tables["label_code"].filter(F.col("domain").isin("education", "age"))
-            .select("domain", F.col("code").cast("int").alias("code"), F.col("label").alias("name")))
+            .select("domain", F.col("code").cast("int").alias("code"), F.col("label").alias("name")).distinct())
 
 
-def build_code_dimensions(spark, base_dir: str) -> DataFrame:
-    """Education-level and age-band dimensions (domain, code, name)."""
-    return code_dimensions(as_tables(spark, base_dir))
+def build_code_dimensions(spark, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Education-level and age-band dimensions (domain, code, name); stored as dim_education and dim_age_group."""
+    tables = as_tables(spark, base_dir)
+    _stored(tables, "dim_education", education_dimension(tables), ["education_id"], out_dir)
+    _stored(tables, "dim_age_group", age_dimension(tables), ["age_group_id"], out_dir)
+    return code_dimensions(tables)
 
 
 def education_dimension(tables: Tables) -> DataFrame:
@@ -110,7 +124,7 @@ DIMENSION_CTES_SQL = (
     r"row_number() OVER (PARTITION BY industry_code ORDER BY count(*) DESC, industry_name) AS r "
     r"FROM industry_named GROUP BY industry_code, industry_name) WHERE r = 1),"
     "\n"
-    r"dim_codes AS (SELECT domain, code, label AS name FROM label_code WHERE domain IN ('education', 'age'))"
+    r"dim_codes AS (SELECT DISTINCT domain, code, label AS name FROM label_code WHERE domain IN ('education', 'age'))"
 )
 AREA_DIMENSION_SQL = f"WITH {DIMENSION_CTES_SQL} SELECT * FROM dim_area"
 INDUSTRY_DIMENSION_SQL = f"WITH {DIMENSION_CTES_SQL} SELECT * FROM dim_industry"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.text import industry_code, thousands_exact
 from monthwise.operators.latest import latest_per_key
+from monthwise.operators.store import store_table
 from monthwise.plans.cells import (
     AREA_ID_SQL,
     CELL_CLUSTER,
@@ -22,7 +23,14 @@ from monthwise.plans.cells import (
     staged_insurance,
     valid_cell_rows,
 )
-from monthwise.plans.dimensions import DIMENSION_CTES_SQL
+from monthwise.plans.dimensions import (
+    DIMENSION_CTES_SQL,
+    age_dimension,
+    area_dimension,
+    education_dimension,
+    industry_dimension,
+)
+from monthwise.session import shared_dir
 from monthwise.sources.tables import Tables, as_tables
 
 # Survey metric labels (after white-space cleaning) and the fact column each feeds.
@@ -33,6 +41,8 @@ SURVEY_THOUSANDS = {
     "employed_persons": "Employed (thousand persons)",
 }
 POPULATION_LABEL = "Total population (persons)"
+# Insurance counts by the label they have where each is a cell of its own.
+INSURANCE_COUNTS = {"insured_count": "Insured", "new_insured": "Acquired", "terminated_insured": "Lost"}
 
 FACT_KEYS = {
     "fact_unemployment_monthly": ["area_id", "year_month"],
@@ -86,9 +96,9 @@ def survey_fact(tables: Tables) -> DataFrame:
     return survey_cells_wide(tables).filter(F.col("unemployment_rate").isNotNull())
 
 
-def ingest_survey_facts(spark, base_dir: str) -> DataFrame:
+def ingest_survey_facts(spark, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly unemployment fact per area from the labour-force survey feed."""
-    return survey_fact(as_tables(spark, base_dir)).select(*FACT_COLUMNS["fact_unemployment_monthly"])
+    return store_fact(as_tables(spark, base_dir), "fact_unemployment_monthly", out_dir)
 
 
 def industry_cells_latest(tables: Tables) -> DataFrame:
@@ -99,7 +109,8 @@ def industry_cells_latest(tables: Tables) -> DataFrame:
     the rows at the newest load time of the code and their largest non-null
     value, so one latest-wins step keyed by the code computes the same.
     """
-    rows = valid_cell_rows(tables, ["industry"])
+    # ready cells are the newest of their labels, which gives the same
+    rows = valid_cell_rows(tables, ["industry"]) if tables.cells is None else clean_feed_cells(tables, ["industry"])
     coded = (rows.withColumn("industry_code", industry_code("label"))
              .filter(F.col("industry_code").isNotNull()))
     latest = latest_per_key(coded, ["area_id", "industry_code", "year_month"], cluster_by=CELL_CLUSTER)
@@ -115,9 +126,9 @@ def industry_fact(tables: Tables) -> DataFrame:
     return industry_cells_latest(tables).filter(F.col("employed_persons").isNotNull())
 
 
-def ingest_industry_facts(spark, base_dir: str) -> DataFrame:
+def ingest_industry_facts(spark, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly employed persons per area and industry code."""
-    return industry_fact(as_tables(spark, base_dir)).select(*FACT_COLUMNS["fact_employment_by_industry_monthly"])
+    return store_fact(as_tables(spark, base_dir), "fact_employment_by_industry_monthly", out_dir)
 
 
 def population_cells_latest(tables: Tables) -> DataFrame:
@@ -133,13 +144,17 @@ def population_fact(tables: Tables) -> DataFrame:
     return population_cells_latest(tables).filter(F.col("total_pop").isNotNull())
 
 
-def ingest_population_facts(spark, base_dir: str) -> DataFrame:
+def ingest_population_facts(spark, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly resident population per area."""
-    return population_fact(as_tables(spark, base_dir)).select(*FACT_COLUMNS["fact_population_monthly"])
+    return store_fact(as_tables(spark, base_dir), "fact_population_monthly", out_dir)
 
 
 def insurance_latest(tables: Tables) -> DataFrame:
     """Latest delivery per area-month of the three insurance counts (before dropping)."""
+    if tables.cells is not None:
+        counts = clean_feed_cells(tables, ["insurance"]).groupBy("area_id", "year_month").agg(
+            *[_pick(label).alias(name) for name, label in INSURANCE_COUNTS.items()])
+        return counts.select("area_id", "year_month", *[F.col(name).try_cast("bigint").alias(name) for name in INSURANCE_COUNTS])
     staged = staged_insurance(tables).filter(
         F.col("area_id").isNotNull() & F.col("year_month").isNotNull())
     staged = staged.join(area_ids(tables), "area_id", "left_semi")
@@ -160,15 +175,15 @@ def insurance_fact(tables: Tables) -> DataFrame:
         F.coalesce("terminated_insured", F.lit(0)).cast("bigint").alias("terminated_insured"))
 
 
-def ingest_insurance_facts(spark, base_dir: str) -> DataFrame:
+def ingest_insurance_facts(spark, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly insured workers, new and terminated insurance per area."""
-    return insurance_fact(as_tables(spark, base_dir)).select(*FACT_COLUMNS["fact_employment_insurance"])
+    return store_fact(as_tables(spark, base_dir), "fact_employment_insurance", out_dir)
 
 
 def _coded_cells(tables: Tables, feed: str, domain: str, id_col: str) -> DataFrame:
     # the code list is a fixed reference table of ten rows: broadcast
     codes = (tables["label_code"].filter(F.col("domain") == domain)
-             .select(F.col("label"), F.col("code").cast("int").alias(id_col)))
+             .select(F.col("label"), F.col("code").cast("int").alias(id_col)).distinct())
     cells = clean_feed_cells(tables, [feed]).join(F.broadcast(codes), "label")
     return cells.select("area_id", id_col, "year_month",
                         thousands_exact("value").alias("employed_count"))
@@ -186,9 +201,9 @@ def education_fact(tables: Tables) -> DataFrame:
     return education_cells_latest(tables).filter(F.col("employed_count").isNotNull())
 
 
-def ingest_education_facts(spark, base_dir: str) -> DataFrame:
+def ingest_education_facts(spark, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly employed persons per area and education level."""
-    return education_fact(as_tables(spark, base_dir)).select(*FACT_COLUMNS["fact_employment_by_education"])
+    return store_fact(as_tables(spark, base_dir), "fact_employment_by_education", out_dir)
 
 
 def age_cells_latest(tables: Tables) -> DataFrame:
@@ -203,9 +218,9 @@ def age_fact(tables: Tables) -> DataFrame:
     return age_cells_latest(tables).filter(F.col("employed_count").isNotNull())
 
 
-def ingest_age_facts(spark, base_dir: str) -> DataFrame:
+def ingest_age_facts(spark, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly employed persons per area and age band."""
-    return age_fact(as_tables(spark, base_dir)).select(*FACT_COLUMNS["fact_employment_by_age"])
+    return store_fact(as_tables(spark, base_dir), "fact_employment_by_age", out_dir)
 
 
 FACT_BUILDERS = {
@@ -216,6 +231,25 @@ FACT_BUILDERS = {
     "fact_employment_by_education": education_fact,
     "fact_employment_by_age": age_fact,
 }
+# The dimension that lists the values of a fact's own code column.
+CODE_DIMENSIONS = {
+    "fact_employment_by_industry_monthly": ("industry_code", "dim_industry", industry_dimension),
+    "fact_employment_by_education": ("education_id", "dim_education", education_dimension),
+    "fact_employment_by_age": ("age_group_id", "dim_age_group", age_dimension),
+}
+
+
+def store_fact(tables: Tables, name: str, out_dir: str | None = None) -> DataFrame:
+    """Build one fact and replace its table below ``out_dir``, once its keys are unique and
+    stand in the dimensions. A fact read from a stored star schema is only returned."""
+    fact = FACT_BUILDERS[name](tables).select(*FACT_COLUMNS[name])
+    if tables.star_dir:
+        return fact
+    parents = {"area_id": ("dim_area", area_dimension(tables))}
+    if name in CODE_DIMENSIONS:
+        column, dimension, build = CODE_DIMENSIONS[name]
+        parents[column] = (dimension, build(tables))
+    return store_table(tables.spark, name, fact, FACT_KEYS[name], out_dir or shared_dir(tables.spark, "star"), parents)
 
 
 # --------------------------------------------------------------------------
@@ -259,10 +293,10 @@ FACT_CTES_SQL = (
     "insurance_fact AS (SELECT area_id, year_month, insured_count, coalesce(new_insured, 0) AS new_insured, "
     "coalesce(terminated_insured, 0) AS terminated_insured FROM insurance_latest WHERE insured_count IS NOT NULL),\n"
     "education_fact AS (SELECT c.area_id, l.code AS education_id, c.year_month, "
-    + THOUSANDS_SQL.replace("{c}", "c.value") + " AS employed_count FROM clean c JOIN label_code l "
+    + THOUSANDS_SQL.replace("{c}", "c.value") + " AS employed_count FROM clean c JOIN (SELECT DISTINCT * FROM label_code) l "
     "ON l.domain = 'education' AND l.label = c.label WHERE c.feed = 'education' AND c.value IS NOT NULL),\n"
     "age_fact AS (SELECT c.area_id, l.code AS age_group_id, c.year_month, "
-    + THOUSANDS_SQL.replace("{c}", "c.value") + " AS employed_count FROM clean c JOIN label_code l "
+    + THOUSANDS_SQL.replace("{c}", "c.value") + " AS employed_count FROM clean c JOIN (SELECT DISTINCT * FROM label_code) l "
     "ON l.domain = 'age' AND l.label = c.label WHERE c.feed = 'age' AND c.value IS NOT NULL)"
 )
 SURVEY_FACT_SQL = f"WITH {FACT_CTES_SQL} SELECT * FROM survey_fact"

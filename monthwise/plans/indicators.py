@@ -13,7 +13,7 @@ are joined last, onto the aggregated result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.bands import case_bands
@@ -35,6 +35,7 @@ from monthwise.plans.facts import (
     population_fact,
     survey_fact,
 )
+from monthwise.plans.screening import IMPLAUSIBLE_SQL, implausible
 from monthwise.sources.tables import Tables, as_tables
 
 # Band rules as (comparison, threshold, label); the first rule that holds wins.
@@ -356,6 +357,30 @@ def participation_change(spark, base_dir: str, year_a: int = 2020, year_b: int =
                     (F.col("rate_b") - F.col("rate_a")).alias("rate_change")))
 
 
+def shock_recovery_time(spark, base_dir: str, shock: str = "2020-03", run: int = 3) -> DataFrame:
+    """Per area how far the unemployment rate rose after a shock and when it was back.
+
+    Each month from ``shock`` on is compared with the same calendar month of the year before
+    the shock. An area has recovered with the first of ``run`` successive months that are no
+    higher; a month without a comparison breaks the run. Implausible facts are left out.
+    """
+    start = int(shock[:4]) * 12 + int(shock[5:]) - 1
+    rates = survey_fact(as_tables(spark, base_dir)).where(implausible().isNull()).select(
+        "area_id", "year_month", "unemployment_rate", (year_of("year_month") * 12 + month_of("year_month") - 1 - start).alias("since"))
+    # one shuffle by area serves the windows and the final aggregate
+    rates = rates.where("since >= -12").repartition("area_id").withColumn("month", F.pmod("since", F.lit(12)))
+    base = F.max(F.when(F.col("since") < 0, F.col("unemployment_rate"))).over(Window.partitionBy("area_id", "month"))
+    excess = rates.withColumn("excess", F.round(F.col("unemployment_rate") - base, 6)).where("since >= 0 AND excess IS NOT NULL")
+    ahead = Window.partitionBy("area_id").orderBy("since").rangeBetween(0, run - 1)
+    per_area = excess.withColumn("back", F.count_if(F.col("excess") <= 0).over(ahead) == run).groupBy("area_id").agg(
+        F.round(F.avg(F.when(F.col("since") < 12, F.col("excess"))), 6).alias("first_year_excess"),
+        F.max("excess").alias("peak_excess"),
+        F.max_by("year_month", F.struct("excess", -F.col("since"))).alias("peak_month"),
+        F.min(F.when(F.col("back"), F.col("year_month"))).alias("recovered_month"),
+        F.min(F.when(F.col("back"), F.col("since"))).cast("int").alias("months_to_recover"))
+    return per_area
+
+
 # ------------------------------------------------------------------ insurance
 
 def insurance_inflow_vitality(spark, base_dir: str, start: str = "2023-01", min_months: int = 6) -> DataFrame:
@@ -532,3 +557,22 @@ INDUSTRY_CONCENTRATION_TREND_SQL = _W + (
     "SELECT h.area_id, d.area_name, h.year, h.industries, diversification_index, "
     + _bands_sql("diversification_index", DIVERSIFICATION_BANDS, "concentrated")
     + " AS diversification_level FROM h LEFT JOIN dim_area d USING (area_id)")
+
+# Lists the runs of months that are back at their base: such a month less its rank is the same within a run.
+SHOCK_RECOVERY_TIME_SQL = _W + f"""
+plausible AS (SELECT area_id, year_month, unemployment_rate AS rate,
+    date_diff('month', DATE '2020-03-01', CAST(year_month || '-01' AS DATE)) AS since
+  FROM survey_fact WHERE ({IMPLAUSIBLE_SQL}) IS NULL),
+excess AS (SELECT n.area_id, n.year_month, n.since, round(n.rate - b.rate, 6) AS excess
+  FROM plausible n JOIN plausible b ON b.area_id = n.area_id AND b.since BETWEEN -12 AND -1 AND (n.since - b.since) % 12 = 0
+  WHERE n.since >= 0),
+runs AS (SELECT area_id, min(since) AS first, min(year_month) AS month
+  FROM (SELECT *, since - row_number() OVER (PARTITION BY area_id ORDER BY since) AS run FROM excess WHERE excess <= 0)
+  GROUP BY area_id, run HAVING count(*) >= 3),
+back AS (SELECT area_id, min(first) AS months_to_recover, min(month) AS recovered_month FROM runs GROUP BY area_id),
+peaks AS (SELECT area_id, excess AS peak_excess, year_month AS peak_month FROM excess
+  QUALIFY row_number() OVER (PARTITION BY area_id ORDER BY excess DESC, since) = 1)
+SELECT area_id, round(avg(excess) FILTER (since < 12), 6) AS first_year_excess, any_value(peak_excess) AS peak_excess,
+  any_value(peak_month) AS peak_month, any_value(recovered_month) AS recovered_month,
+  any_value(months_to_recover) AS months_to_recover
+FROM excess JOIN peaks USING (area_id) LEFT JOIN back USING (area_id) GROUP BY area_id"""

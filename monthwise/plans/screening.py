@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.text import month_of, year_of
@@ -15,6 +15,15 @@ from monthwise.session import shared_dir
 from monthwise.sources.tables import as_tables
 
 
+def implausible() -> Column:
+    """Why an unemployment fact can't be true, the first reason that holds; NULL if it can."""
+    rate, unemployed = F.col("unemployment_rate"), F.col("unemployment_level")
+    force, employed = F.col("labor_force"), F.col("employed_persons")
+    return (F.when((rate < 0) | (rate > 100), "rate_range")
+            .when(F.abs(force - employed - unemployed) > 150, "parts_differ")
+            .when(F.abs(100 * unemployed - rate * force) > 5010 + 50 * rate + 0.05 * force, "rate_differs"))
+
+
 def screen_survey_facts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unemployment facts that can't be true, with the first reason that holds.
 
@@ -22,13 +31,8 @@ def screen_survey_facts(spark: SparkSession, base_dir: str, out_dir: str | None
     and the rate follows from both, but for rounding to 0.1 thousand persons and 0.1
     percent. All other rows are written to ``out_dir`` for models and reports.
     """
-    rate, unemployed = F.col("unemployment_rate"), F.col("unemployment_level")
-    force, employed = F.col("labor_force"), F.col("employed_persons")
-    reason = (F.when((rate < 0) | (rate > 100), "rate_range")
-              .when(F.abs(force - employed - unemployed) > 150, "parts_differ")
-              .when(F.abs(100 * unemployed - rate * force) > 5010 + 50 * rate + 0.05 * force, "rate_differs"))
     facts = survey_fact(as_tables(spark, base_dir)).select(*FACT_COLUMNS["fact_unemployment_monthly"])
-    screened = materialize(spark, facts.withColumn("reason", reason), "screened_survey_facts")
+    screened = materialize(spark, facts.withColumn("reason", implausible()), "screened_survey_facts")
     (screened.where("reason IS NULL").drop("reason").write.mode("overwrite")
      .parquet(out_dir or shared_dir(spark, "plausible_survey_facts")))
     return screened.where("reason IS NOT NULL")
@@ -64,13 +68,13 @@ def delivery_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables.
-SCREEN_SURVEY_FACTS_SQL = "WITH " + FACT_CTES_SQL + """
-SELECT * FROM (SELECT *, CASE
+IMPLAUSIBLE_SQL = """CASE
     WHEN unemployment_rate NOT BETWEEN 0 AND 100 THEN 'rate_range'
     WHEN abs(labor_force - employed_persons - unemployment_level) > 150 THEN 'parts_differ'
     WHEN abs(100 * unemployment_level - unemployment_rate * labor_force)
-        > 5010 + 50 * unemployment_rate + labor_force / 20 THEN 'rate_differs' END AS reason FROM survey_fact)
-WHERE reason IS NOT NULL"""
+        > 5010 + 50 * unemployment_rate + labor_force / 20 THEN 'rate_differs' END"""
+SCREEN_SURVEY_FACTS_SQL = f"""WITH {FACT_CTES_SQL}
+SELECT * FROM (SELECT *, {IMPLAUSIBLE_SQL} AS reason FROM survey_fact) WHERE reason IS NOT NULL"""
 
 _FACT_SOURCES = {
     "fact_unemployment_monthly": "survey_fact",

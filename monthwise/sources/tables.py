@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from monthwise.sources.csv_texts import EXPORTS_SCHEMA
+
 _FEED_COMMON = [
     T.StructField("file_name", T.StringType()),
     T.StructField("loaded_at", T.TimestampNTZType()),
@@ -41,6 +43,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "insurance_cells": _feed("period_text", "insured_text", "new_text", "terminated_text"),
     "education_cells": _feed("class_label", "period_text", "value_text"),
     "age_cells": _feed("band_label", "period_text", "value_text"),
+    "csv_exports": EXPORTS_SCHEMA,
 }
 
 
@@ -70,14 +73,17 @@ class Tables:
 
     def __init__(self, spark: SparkSession, base_dir: str, paths: dict[str, str] | None = None,
                  filters: dict[str, Column] | None = None, frames: dict[str, DataFrame] | None = None,
-                 star_dir: str | None = None):
+                 star_dir: str | None = None, cells: DataFrame | None = None):
         """``paths`` relocates single tables; ``filters`` restricts a table's rows
         (e.g. to deliveries loaded before a cutoff); ``frames`` supplies tables
         as ready DataFrames; ``star_dir`` names a folder written by the load job,
-        whose stored dimensions and facts are then read instead of rebuilt."""
+        whose stored dimensions and facts are then read instead of rebuilt;
+        ``cells`` supplies clean cells from elsewhere, which then take the place of
+        those of the feed tables."""
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
         self.star_dir = star_dir.rstrip("/") if star_dir else None
+        self.cells = cells
         self.paths = dict(paths or {})
         self.filters = dict(filters or {})
         self._frames: dict[str, DataFrame] = dict(frames or {})

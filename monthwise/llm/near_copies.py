@@ -6,10 +6,12 @@ byte is kept in a packed signature. Texts that share a band key are candidates;
 counting equal bytes, less those equal by chance, estimates how similar they are.
 What the estimate can't rule out is confirmed on the full shingle sets.
 
-Texts with equal sets are one node from the start. A text in a large group is
-first compared with the few most similar ones there; as long as texts of
-different components are left that the estimate can't rule out, the next ones
-follow. So a group of thousands needs few comparisons and yet loses no link.
+Texts with equal sets are one node from the start. A text in a large group is first
+confirmed with the few most similar ones there, which links nearly all that belong
+together. What may still link different components is ruled out by a bound: texts that
+share none of their rare shingles share at most the others. Pairs with common rare
+shingles are found by these. So a group of thousands needs few comparisons of full sets
+and yet loses no link.
 """
 
 from __future__ import annotations
@@ -32,8 +34,10 @@ HASHES = BANDS * ROWS
 MARGIN = 0.17
 #: Members of a group that one task compares; larger groups are cut into pairs of such blocks.
 BLOCK = 16_384
-#: Most similar texts looked at in each round, from and to.
-NEIGHBOURS = ((0, 8), (8, 64), (64, 1 << 30))
+#: Most similar texts of each group that are confirmed first.
+NEIGHBOURS = 8
+#: A shingle is rare if at most this many texts of the groups still open have it.
+RARE = 100
 #: Bytes of text whose shingles are built at once.
 _AT_ONCE = 2 << 20
 
@@ -107,13 +111,12 @@ def _signatures(words: int):
     return rows
 
 
-def _group_pairs(node: np.ndarray, part: np.ndarray, low: np.ndarray, sides: np.ndarray, least: float,
-                 window: tuple[int, int]) -> Iterator[np.ndarray]:
-    """Pairs of one group to confirm: each member with its most similar ones in ``window``."""
-    begin, end = window
+def _group_pairs(node: np.ndarray, part: np.ndarray, size: np.ndarray, common: np.ndarray, low: np.ndarray,
+                 sides: np.ndarray, percent: int, most: int | None) -> Iterator[np.ndarray]:
+    """Pairs of one group to confirm: each member with its ``most`` most similar ones, or with all."""
     n, columns = len(node), np.ascontiguousarray(low.T)
     # equal bytes that the least similarity needs, with those equal by chance
-    needed = int(np.ceil(HASHES * (least * 255 + 1) / 256))
+    needed = int(np.ceil(HASHES * ((percent / 100 - MARGIN) * 255 + 1) / 256))
     for at in range(0, n, 256):
         mine = np.arange(at, min(at + 256, n))
         equal = np.zeros((len(mine), n), np.int64)
@@ -121,21 +124,20 @@ def _group_pairs(node: np.ndarray, part: np.ndarray, low: np.ndarray, sides: np.
             equal += column[mine, None] == column[None]
         equal[np.arange(len(mine)), mine] = -1
         equal[(sides[mine, None] == sides[None]) & (sides[mine, None] >= 0)] = -1
-        place = (HASHES - equal) * n + np.arange(n)  # no two alike: the most similar first, then the first
-        chosen = equal >= needed
-        if n > end:
-            chosen &= place <= np.partition(place, end - 1, axis=1)[:, end - 1: end]
-        if begin and n > begin:
-            chosen &= place > np.partition(place, begin - 1, axis=1)[:, begin - 1: begin]
+        shared = np.minimum(common[mine, None], common[None])
+        chosen = (equal >= needed) & (100 * shared >= percent * (size[mine, None] + size[None] - shared))
+        if most and n > most:
+            place = (HASHES - equal) * n + np.arange(n)  # no two alike: the most similar first, then the first
+            chosen &= place <= np.partition(place, most - 1, axis=1)[:, most - 1: most]
         i, j = np.nonzero(chosen & (part[mine, None] != part[None]))
         a, b = node[mine[i]], node[j]
         yield np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
 
 
-def _candidate_pairs(least: float, window: tuple[int, int]):
-    """Pairs from rows (key, i, j, side, node, part, low) sorted by group."""
+def _candidate_pairs(percent: int, most: int | None):
+    """Pairs from rows (key, i, j, side, node, part, size, common, low) sorted by group."""
     def pairs(table: pa.Table) -> np.ndarray:
-        columns = {c: table[c].to_numpy() for c in ("key", "i", "j", "side", "node", "part")}
+        columns = {c: table[c].to_numpy() for c in ("key", "i", "j", "side", "node", "part", "size", "common")}
         low = np.frombuffer(b"".join(table["low"].to_pylist()), np.uint8).reshape(-1, HASHES)
         new = np.ones(len(table), bool)
         new[1:] = np.any([columns[c][1:] != columns[c][:-1] for c in ("key", "i", "j")], axis=0)
@@ -143,7 +145,8 @@ def _candidate_pairs(least: float, window: tuple[int, int]):
         found = [np.zeros((0, 2), np.int64)]
         for a, b in zip(starts, starts[1:]):
             if b - a > 1:
-                found += _group_pairs(columns["node"][a:b], columns["part"][a:b], low[a:b], columns["side"][a:b], least, window)
+                found += _group_pairs(*(columns[c][a:b] for c in ("node", "part", "size", "common")), low[a:b],
+                                      columns["side"][a:b], percent, most)
         return np.concatenate(found)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,6 +184,43 @@ def _full_sets(words: int):
     return rows
 
 
+def _similar_pairs(members: DataFrame, texts: DataFrame, percent: int, most: int | None = None) -> DataFrame:
+    """Pairs (a, b) of one group that signatures and the bound can't rule out.
+
+    ``members`` has key, node and n, the size of the group; ``texts`` has node, part, size,
+    common and low. Groups of more than a block are dealt out as pairs of blocks.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    rows = (members.join(texts, "node").withColumn("_block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .select("key", F.least("_block", "_other").alias("i"), F.greatest("_block", "_other").alias("j"),
+                    F.when(F.col("_block") == F.col("_other"), -1).otherwise(F.col("_block")).alias("side"),
+                    "node", "part", "size", "common", "low"))
+    rows = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "node")
+    return rows.mapInArrow(_candidate_pairs(percent, most), "a long, b long").distinct()
+
+
+def _rare_shingles(texts: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """For texts (node, part, size): how many of their shingles are not rare, and pairs that rare ones may link.
+
+    A pair is kept if the rare shingles it shares, with all others, could make it similar
+    enough. A rare shingle has at most ``RARE`` texts, so pairs grow with the texts only.
+    """
+    held = texts.join(sets, "node").select("node", "part", "size", F.explode("shingles").alias("shingle"))
+    rare = held.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("part") < F.max("part")).alias("_apart")).where(F.col("n") <= RARE)
+    owned = lineage_cut(texts.sparkSession, held.join(rare, "shingle").select("node", "part", "size", "shingle", "_apart"), "rare_shingles")
+    common = texts.join(owned.groupBy("node").agg(F.count("*").alias("_rare")), "node", "left").select(
+        "node", (F.col("size") - F.coalesce("_rare", F.lit(0))).alias("common"))
+    # a shingle that only one component has links nothing new
+    side = lambda name: owned.where("_apart").join(common, "node").select(
+        "shingle", *[F.col(c).alias(f"{c}_{name}") for c in ("node", "part", "size", "common")])
+    shared = F.least("common_a", "common_b") + F.col("n")
+    pairs = (side("a").join(side("b"), "shingle").where("node_a < node_b AND part_a <> part_b")
+             .groupBy("node_a", "node_b", "size_a", "size_b", "common_a", "common_b").agg(F.count("*").alias("n"))
+             .where(100 * shared >= percent * (F.col("size_a") + F.col("size_b") - shared)))
+    return common, pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Component of every text under links of at least ``percent`` Jaccard similarity.
 
@@ -195,7 +235,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     same_set = (signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set1", "set2")
                 .agg(F.min("doc_id").alias("node")))
     nodes = lineage_cut(spark, signed.join(same_set, ["set1", "set2"]).where("doc_id = node")
-                        .select("node", "set1", "set2", "bands", "low").dropDuplicates(["node"]), "set_nodes")
+                        .select("node", F.col("n_shingles").alias("size"), "bands", "low").dropDuplicates(["node"]), "set_nodes")
     banded = nodes.select("node", F.explode("bands").alias("key"))
     groups = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = lineage_cut(spark, banded.join(groups, "key"), "band_members")
@@ -204,29 +244,32 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     sets = lineage_cut(spark, own.select(F.col("doc_id").alias("node"), "text").mapInArrow(
         _full_sets(words), "node long, shingles array<bigint>").dropDuplicates(["node"]), "shingle_sets")
 
-    links = None
-    parts = nodes.select("node", F.col("node").alias("part"))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    for window in NEIGHBOURS:
-        rows = members.where(F.col("n") > window[0] + 1).join(nodes.select("node", "low"), "node").join(parts, "node")
-        block = F.pmod(F.xxhash64("node"), blocks).cast("int")
-        rows = (rows.withColumn("_block", block).withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-                .select("key", F.least("_block", "_other").alias("i"), F.greatest("_block", "_other").alias("j"),
-                        F.when(F.col("_block") == F.col("_other"), -1).otherwise(F.col("_block")).alias("side"),
-                        "node", "part", "low"))
-        rows = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "node")
-        pairs = rows.mapInArrow(_candidate_pairs(percent / 100 - MARGIN, window), "a long, b long").distinct()
-        common = F.size(F.array_intersect("sa", "sb"))
-        confirmed = (pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b")
-                     .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
-                     .where(100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b"))
-        found = lineage_cut(spark, confirmed, "confirmed_links")
-        if links is not None and found.isEmpty():
-            continue
-        links = found if links is None else links.unionByName(found)
-        component = lineage_cut(spark, connected_components(links), "text_components")
-        parts = nodes.select("node").join(component, "node", "left").select(
-            "node", F.coalesce("component", "node").alias("part"))
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        shared = F.size(F.array_intersect("sa", "sb"))
+        return lineage_cut(spark, pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b")
+                           .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
+                           .where(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b"), "confirmed_links")
+
+    def components(links: DataFrame) -> DataFrame:
+        found = lineage_cut(spark, connected_components(links), "text_components")
+        return nodes.select("node", "size").join(found, "node", "left").select(
+            "node", F.coalesce("component", "node").alias("part"), "size")
+
+    alone = nodes.select("node", F.col("node").alias("part"), "size", F.col("size").alias("common"), "low")
+    links = confirmed(_similar_pairs(members, alone, percent, NEIGHBOURS))
+    parts = components(links)
+
+    # only large groups of several components may hold further links
+    large = members.where(F.col("n") > NEIGHBOURS + 1)
+    apart = large.join(parts, "node").groupBy("key").agg(F.min("part").alias("_low"), F.max("part").alias("_high")).where("_low < _high")
+    still_open = lineage_cut(spark, large.join(apart.select("key"), "key", "left_semi"), "open_groups")
+    if not still_open.isEmpty():
+        part = parts.join(still_open.select("node").distinct(), "node", "left_semi")
+        common, by_rare = _rare_shingles(part, sets, percent)
+        rest = part.join(common, "node").join(nodes.select("node", "low"), "node")
+        more = confirmed(_similar_pairs(still_open, rest, percent).unionByName(by_rare).distinct())
+        if not more.isEmpty():
+            parts = components(links.unionByName(more))
     same_set = same_set.join(parts, "node").select("set1", "set2", "part")
     return (signed.join(same_set, ["set1", "set2"], "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("part")).otherwise(F.col("doc_id")))
@@ -234,9 +277,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each component, all columns kept."""
-    gone = near_copies(docs, words, percent).where("NOT kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    """One document of each component, with all its columns, whatever their names."""
+    gone = near_copies(docs, words, percent).where("NOT kept").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:

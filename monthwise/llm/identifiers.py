@@ -200,22 +200,23 @@ def mask_identifiers(docs: DataFrame) -> DataFrame:
     """The documents, all columns kept, with ``[EMAIL]``, ``[CARD]`` and so on in place of identifiers."""
     spans = (find_identifiers(docs).where(F.size("spans") > 0)
              .groupBy(F.col("doc_id").alias("_id"), "_key").agg(F.first("spans").alias("_spans")))
-    rows = docs.withColumn("_text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
+    # the row as one column, so that no name of it can clash with those here
+    rows = docs.select(F.struct("*").alias("_row")).withColumn("_text_key", F.xxhash64(F.coalesce("_row.text", F.lit(""))))
+    same = F.col("_row.doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
     state = "struct<at:int,out:array<string>>"
 
     def step(done: Column, span: Column) -> Column:
         free = F.greatest(span["start"] - done["at"], F.lit(0))
-        more = F.array(F.substring(F.col("text"), done["at"] + 1, free), F.get(names, span["kind"]))
+        more = F.array(F.substring(F.col("_row.text"), done["at"] + 1, free), F.get(names, span["kind"]))
         return F.when(span["start"] < done["at"], F.struct(  # overlaps the span before: one mask for both
             F.greatest(done["at"], span["end"]).alias("at"), done["out"].alias("out")).cast(state)).otherwise(
             F.struct(span["end"].alias("at"), F.concat(done["out"], more).alias("out")).cast(state))
 
     masked = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.array().alias("out")).cast(state), step,
-                         lambda s: F.concat(F.array_join(s["out"], ""), F.substring(F.col("text"), s["at"] + 1, F.lit(2**31 - 1))))
+                         lambda s: F.concat(F.array_join(s["out"], ""), F.substring(F.col("_row.text"), s["at"] + 1, F.lit(2**31 - 1))))
     return rows.join(spans, same, "left").select(*[
-        F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked).alias("text") if c == "text" else F.col(c)
+        F.when(F.col("_spans").isNull(), F.col("_row.text")).otherwise(masked).alias("text") if c == "text" else F.col(f"_row.`{c}`").alias(c)
         for c in docs.columns])
 
 

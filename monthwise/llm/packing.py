@@ -39,7 +39,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     Null texts count as empty: they give one piece of one id.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, TEXT_AT_ONCE):
+        # where ids are sent out as well, shorter slices keep the worker's memory down
+        for batch in text_slices(batches, TEXT_AT_ONCE // 4 if with_ids else TEXT_AT_ONCE):
             ids, lengths = library_encoder(tokenizer_path)(batch["text"], end_id)
             pieces = -(-lengths // capacity)
             doc = np.repeat(np.arange(len(lengths)), pieces)
@@ -144,29 +145,59 @@ def undominated_fillings(left: _Lengths, room: int, most: int) -> list[list[int]
     return [list(f) for f in sorted(found, key=lambda f: (-sum(f), len(f), f))[:most]]
 
 
+def best_fit_plan(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
+    """Best fit decreasing: each document, the longest first, goes where it leaves the least room.
+
+    Sequences filled alike are handled together. A place that takes a document and still
+    has room for its like takes that next, as no other place leaves less.
+    """
+    places: dict[int, list[tuple[list[int], int]]] = {}  # by the room left
+    for length in np.flatnonzero(counts)[::-1].tolist():
+        number = int(counts[length])
+        while number:
+            room = min((r for r in places if r >= length), default=capacity)
+            most = room // length
+            if room in places:
+                filling, times = places[room].pop()
+                if not places[room]:
+                    del places[room]
+            else:
+                filling, times = [], -(-number // most)
+            full = min(times, number // most)
+            rest = number - full * most if full < times else 0
+            partly = int(rest > 0)
+            for taken, sequences in ((most, full), (rest, partly), (0, times - full - partly)):
+                if sequences:
+                    places.setdefault(room - taken * length, []).append((filling + [length] * taken, sequences))
+            number -= full * most + rest
+    return [place for alike in places.values() for place in alike]
+
+
 def plan_sequences(counts: np.ndarray, capacity: int = CAPACITY, nodes: int = SEARCH_NODES) -> list[tuple[list[int], int]]:
     """Sequences as (lengths of their documents, how many sequences are filled so).
 
-    ``counts[n]`` is the number of documents of n tokens. The first descent takes
-    the fullest filling each time, a best-fit plan; it is the plan to beat.
+    ``counts[n]`` is the number of documents of n tokens. The best-fit plan is the one to
+    beat; the search returns a plan of its own only if that needs fewer sequences.
     """
     counts = counts.astype(np.int64)
     total = int((counts * np.arange(len(counts))).sum())
     least = -(-total // capacity)
-    best: list[tuple[list[int], int]] = []
-    best_size = -1
+    best = best_fit_plan(counts, capacity)
+    best_size = sum(times for _, times in best)
+    if best_size == least:
+        return best
     stack: list[tuple[_Lengths, list[tuple[list[int], int]], int, int, list[int] | None]] = [
         (_Lengths.of(counts), [], 0, 0, None)]
     opened = 0
     while stack:
         left, plan, size, waste, filling = stack.pop()
         while True:
-            if best_size >= 0 and waste > (best_size - 1) * capacity - total:
+            if waste > (best_size - 1) * capacity - total:
                 break  # even with no further waste this plan is no shorter
             if filling is None:
                 longest = left.longest(capacity)
                 if not longest:
-                    if best_size < 0 or size < best_size:
+                    if size < best_size:
                         best, best_size = plan, size
                     break
                 left.add(longest, -1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from monthwise.llm import near_copies
+from monthwise.llm import identifiers, near_copies, packing
 
 
 def shingles(text, words):
@@ -61,3 +61,37 @@ def test_columns_of_any_name_stay(spark, group):
     docs = spark.createDataFrame([(i, t, 1, 2, 3, 4) for i, t in group[:20]], ", ".join(f"{n} {'string' if n == 'text' else 'long'}" for n in names))
     kept = near_copies.drop_near_copies(docs, words=2)
     assert kept.columns == names and 0 < kept.count() < 20
+
+
+def test_masking_keeps_columns_of_any_name(spark):
+    # made-up contact data
+    docs = spark.createDataFrame([(1, "to a@b.example now", 5, 6, 7), (None, None, 5, 6, 7)],
+                                 "doc_id long, text string, _id long, _key long, _spans long")
+    assert sorted(map(tuple, identifiers.mask_identifiers(docs).collect()), key=str) == [
+        (1, "to [EMAIL] now", 5, 6, 7), (None, None, 5, 6, 7)]
+
+
+def plain_best_fit(lengths, capacity):
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        room = min((r for r in rooms if r >= length), default=None)
+        if room is not None:
+            rooms.remove(room)
+        rooms.append((capacity if room is None else room) - length)
+    return len(rooms)
+
+
+def test_packing_is_never_worse_than_best_fit():
+    draw = np.random.default_rng(0)
+    cases = [(100, [61, 52, 51, 48, 46, 43, 42, 15, 13, 13, 12])]
+    cases += [(c, draw.integers(1, c + 1, draw.integers(0, 60)).tolist()) for c in draw.integers(5, 120, 400).tolist()]
+    for capacity, lengths in cases:
+        counts = np.bincount(lengths, minlength=capacity + 1)
+        plain = plain_best_fit(lengths, capacity)
+        for plan, most in ((packing.best_fit_plan(counts, capacity), plain), (packing.plan_sequences(counts, capacity), plain)):
+            placed = np.zeros(capacity + 1, int)
+            for filling, times in plan:
+                assert sum(filling) <= capacity
+                np.add.at(placed, filling, times)
+            assert (placed == counts).all() and sum(times for _, times in plan) <= most
+    assert sum(times for _, times in packing.plan_sequences(np.bincount(cases[0][1], minlength=101), 100)) == 4

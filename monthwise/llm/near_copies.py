@@ -250,14 +250,11 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
                            .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
                            .where(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b"), "confirmed_links")
 
-    def components(links: DataFrame) -> DataFrame:
-        found = lineage_cut(spark, connected_components(links), "text_components")
-        return nodes.select("node", "size").join(found, "node", "left").select(
-            "node", F.coalesce("component", "node").alias("part"), "size")
-
     alone = nodes.select("node", F.col("node").alias("part"), "size", F.col("size").alias("common"), "low")
     links = confirmed(_similar_pairs(members, alone, percent, NEIGHBOURS))
-    parts = components(links)
+    component = lineage_cut(spark, connected_components(links), "text_components")
+    parts = nodes.select("node", "size").join(component, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("part"), "size")
 
     # only large groups of several components may hold further links
     large = members.where(F.col("n") > NEIGHBOURS + 1)
@@ -268,8 +265,11 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         common, by_rare = _rare_shingles(part, sets, percent)
         rest = part.join(common, "node").join(nodes.select("node", "low"), "node")
         more = confirmed(_similar_pairs(still_open, rest, percent).unionByName(by_rare).distinct())
-        if not more.isEmpty():
-            parts = components(links.unionByName(more))
+        if not more.isEmpty():  # few, and between components: these are the nodes of a small graph
+            ends = [part.select(F.col("node").alias(end), F.col("part").alias(f"part_{end}")) for end in "ab"]
+            between = more.join(ends[0], "a").join(ends[1], "b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))
+            merged = lineage_cut(spark, connected_components(between), "merged_components").withColumnRenamed("node", "part")
+            parts = parts.join(merged, "part", "left").select("node", F.coalesce("component", "part").alias("part"), "size")
     same_set = same_set.join(parts, "node").select("set1", "set2", "part")
     return (signed.join(same_set, ["set1", "set2"], "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("part")).otherwise(F.col("doc_id")))

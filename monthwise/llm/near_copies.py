@@ -147,7 +147,7 @@ def _candidate_pairs(percent: int, most: int | None):
             if b - a > 1:
                 found += _group_pairs(*(columns[c][a:b] for c in ("node", "part", "size", "common")), low[a:b],
                                       columns["side"][a:b], percent, most)
-        return np.concatenate(found)
+        return np.unique(np.concatenate(found), axis=0)  # both texts of a pair may have chosen each other
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out(table: pa.Table) -> pa.RecordBatch:

@@ -30,7 +30,7 @@ def tables(spark, **rows) -> Tables:
 AREAS = [(11, "Ash", "North", JAN), (12, "Birch", "North", JAN)]
 # made-up deliveries in the six layouts, with quotes, byte-order marks, padded codes, repeated and short lines
 FILES = [
-    (1, "s1", "survey", JAN, "﻿Period,Item,11,12 ,99,Nationwide\r\n2024.1,Unemployment rate (%),\"3.5\",x,1,9\r\n"
+    (1, "s1", "survey", JAN, "\ufeffPeriod,Item,11,12 ,99,Nationwide\r\n2024.1,Unemployment rate (%),\"3.5\",x,1,9\r\n"
                              "2024.1,Employed  (thousand persons),\"1,200.5\",7\r\n2024.13,Unemployment rate (%),1,1,1,1\r\n"),
     (2, "s2", "survey", FEB, "Period,Item,12\n2024.01,Unemployment rate (%),4\n2024.01,Unemployment rate (%),4\n"),
     (3, "i1", "industry", JAN, "Area,Industry,Item,Unit,2024.01 월,2023.12 월\n11,\"A Farms, \"\"old\"\"\",Employed persons,k,2,1\n"
@@ -80,7 +80,7 @@ def shuffled(content: str, feed: str, draw: random.Random) -> str:
 
 def test_order_of_lines_and_columns_does_not_matter(spark):
     draw = random.Random(4)
-    files = [(i, n, feed, at, shuffled(text.lstrip("﻿"), feed, draw) if i < 7 else text) for i, n, feed, at, text in FILES]
+    files = [(i, n, feed, at, shuffled(text.lstrip("\ufeff"), feed, draw) if i < 7 else text) for i, n, feed, at, text in FILES]
     made = tables(spark, area=AREAS, csv_exports=draw.sample(files, len(files)))
     assert cell_rows(exports.parse_csv_exports(spark, made)) == sorted(CELLS, key=str)
 
@@ -98,7 +98,7 @@ def plain_cells(base):
     known = {r[0] for r in duckdb.sql(f"SELECT area_id FROM '{base}/area.parquet'").fetchall()}
     best = {}
     for feed, loaded, content in duckdb.sql(f"SELECT feed, loaded_at, content FROM '{base}/csv_exports.parquet'").fetchall():
-        lines = list(csv.reader(io.StringIO(content.lstrip("﻿"))))
+        lines = list(csv.reader(io.StringIO(content.lstrip("\ufeff"))))
         head = lines[0] if lines and lines[0][0] in ("Area", "Period") else []
         for line in lines[1:]:
             current = None

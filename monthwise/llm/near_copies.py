@@ -2,13 +2,14 @@
 
 A text's shingles are its distinct runs of ``words`` words. ``HASHES`` minima over
 the hashed shingles make ``BANDS`` band keys, and of each minimum only the lowest
-byte is kept in a packed signature. Texts that share a band key are candidates;
+byte is kept in a packed signature, followed by 32 bits of each band key. Texts that share a band key are candidates;
 counting equal bytes, less those equal by chance, estimates how similar they are.
 What the estimate can't rule out is confirmed on the full shingle sets.
 
 Texts with equal sets are one node from the start. A text in a large group is first
 confirmed with the few most similar ones there, which links nearly all that belong
-together. What may still link different components is ruled out by a bound: texts that
+together. Two texts are compared only in the group of the first band key they share, not
+again in each of the others. What may still link different components is ruled out by a bound: texts that
 share none of their rare shingles share at most the others. Pairs with common rare
 shingles are found by these. So a group of thousands needs few comparisons of full sets
 and yet loses no link.
@@ -105,15 +106,18 @@ def _signatures(words: int):
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array(counts.astype(np.int64)), pa.array(digest[:, 0].view(np.int64)),
                 pa.array(digest[:, 1].view(np.int64)), pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())),
-                pa.array([s.tobytes() for s in low], pa.binary())],
+                pa.array([s.tobytes() for s in np.concatenate([low, keys.astype("<u4").view(np.uint8)], axis=1)], pa.binary())],
                 names=["doc_id", "n_shingles", "set1", "set2", "bands", "low"])
 
     return rows
 
 
 def _group_pairs(node: np.ndarray, part: np.ndarray, size: np.ndarray, common: np.ndarray, low: np.ndarray,
-                 sides: np.ndarray, percent: int, most: int | None) -> Iterator[np.ndarray]:
-    """Pairs of one group to confirm: each member with its ``most`` most similar ones, or with all."""
+                 earlier: np.ndarray, sides: np.ndarray, percent: int, most: int | None) -> Iterator[np.ndarray]:
+    """Pairs of one group to confirm: each member with its ``most`` most similar ones, or with all.
+
+    ``earlier`` has the members' keys of the bands before the group's own; a pair with one in common is left to that group.
+    """
     n, columns = len(node), np.ascontiguousarray(low.T)
     # equal bytes that the least similarity needs, with those equal by chance
     needed = int(np.ceil(HASHES * ((percent / 100 - MARGIN) * 255 + 1) / 256))
@@ -130,7 +134,11 @@ def _group_pairs(node: np.ndarray, part: np.ndarray, size: np.ndarray, common: n
             place = (HASHES - equal) * n + np.arange(n)  # no two alike: the most similar first, then the first
             chosen &= place <= np.partition(place, most - 1, axis=1)[:, most - 1: most]
         i, j = np.nonzero(chosen & (part[mine, None] != part[None]))
-        a, b = node[mine[i]], node[j]
+        i = mine[i]
+        met = np.zeros(len(i), bool)
+        for band in earlier.T:
+            met |= band[i] == band[j]
+        a, b = node[i[~met]], node[j[~met]]
         yield np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
 
 
@@ -138,15 +146,17 @@ def _candidate_pairs(percent: int, most: int | None):
     """Pairs from rows (key, i, j, side, node, part, size, common, low) sorted by group."""
     def pairs(table: pa.Table) -> np.ndarray:
         columns = {c: table[c].to_numpy() for c in ("key", "i", "j", "side", "node", "part", "size", "common")}
-        low = np.frombuffer(b"".join(table["low"].to_pylist()), np.uint8).reshape(-1, HASHES)
+        packed = np.frombuffer(b"".join(table["low"].to_pylist()), np.uint8).reshape(-1, HASHES + 4 * BANDS)
+        low, bands = packed[:, :HASHES], np.ascontiguousarray(packed[:, HASHES:]).view("<u4")
         new = np.ones(len(table), bool)
         new[1:] = np.any([columns[c][1:] != columns[c][:-1] for c in ("key", "i", "j")], axis=0)
         starts = np.append(np.flatnonzero(new), len(table)).tolist()
         found = [np.zeros((0, 2), np.int64)]
         for a, b in zip(starts, starts[1:]):
             if b - a > 1:
+                own = int(np.argmax(bands[a] == columns["key"][a].astype("<u4")))
                 found += _group_pairs(*(columns[c][a:b] for c in ("node", "part", "size", "common")), low[a:b],
-                                      columns["side"][a:b], percent, most)
+                                      bands[a:b, :own], columns["side"][a:b], percent, most)
         return np.unique(np.concatenate(found), axis=0)  # both texts of a pair may have chosen each other
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

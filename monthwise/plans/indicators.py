@@ -79,7 +79,8 @@ def since(df: DataFrame, start: str | None, end: str | None = None) -> DataFrame
 
 
 def with_year(df: DataFrame) -> DataFrame:
-    return df.withColumn("year", year_of("year_month"))
+    """The year of each month. A stored fact has it as its partition column, so that a test on it skips other years."""
+    return df if "year" in df.columns else df.withColumn("year", year_of("year_month"))
 
 
 def with_area_names(df: DataFrame, tables: Tables) -> DataFrame:
@@ -345,7 +346,8 @@ def participation_change(spark, base_dir: str, year_a: int = 2020, year_b: int =
     population, percent) between two years."""
     t = as_tables(spark, base_dir)
     survey = with_year(survey_fact(t)).filter(F.col("year").isin(year_a, year_b))
-    population = population_fact(t).select("area_id", "year_month", "total_pop")
+    population = (with_year(population_fact(t)).filter(F.col("year").isin(year_a, year_b))
+                  .select("area_id", "year_month", "total_pop"))
     joined = survey.join(population, ["area_id", "year_month"])
     ratio = _pct(F.col("labor_force").cast("double"), F.col("total_pop"))
     per_area = joined.groupBy("area_id").agg(

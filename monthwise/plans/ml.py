@@ -275,10 +275,14 @@ def cluster_count_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def assign_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cluster of every profiled area at the best k, stored in the shared folder."""
+    """Cluster of every profiled area at the best k, stored in the shared folder.
+
+    Fewer than three areas can't be compared in this way and form one cluster.
+    """
     points = _points(spark, base_dir)
-    k = sweep(spark, points).filter("is_best").first()["k"]
-    assigned = fit_clusters(points, k).transform(points).select("area_id", F.col("cluster").cast("int"))
+    best = sweep(spark, points).filter("is_best").first()
+    clustered = fit_clusters(points, best["k"]).transform(points) if best else points.withColumn("cluster", F.lit(0))
+    assigned = clustered.select("area_id", F.col("cluster").cast("int"))
     return materialize(spark, assigned, "cluster_assignment")
 
 

@@ -18,6 +18,7 @@ from monthwise.operators.ranking import top_k_per_group
 from monthwise.operators.yearly import prior_year_value
 from monthwise.plans.dimensions import area_dimension
 from monthwise.plans.facts import FACT_CTES_SQL, industry_fact, insurance_fact, population_fact, survey_fact
+from monthwise.plans.indicators import with_year
 from monthwise.sources.tables import Tables, as_tables
 
 
@@ -144,7 +145,7 @@ def top_rate_movers_by_province(spark, base_dir: str, year_a: int = 2019, year_b
                                 k: int = 3) -> DataFrame:
     """Per province the k areas whose yearly mean unemployment rate rose most."""
     t = as_tables(spark, base_dir)
-    fact = survey_fact(t).withColumn("year", year_of("year_month")).filter(F.col("year").isin(year_a, year_b))
+    fact = with_year(survey_fact(t)).filter(F.col("year").isin(year_a, year_b))
     rate = F.col("unemployment_rate")
     per_area = fact.groupBy("area_id").agg(
         F.avg(F.when(F.col("year") == year_a, rate)).alias("rate_a"),

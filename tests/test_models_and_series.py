@@ -7,8 +7,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from monthwise.plans import ml, timeseries
+from monthwise.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")
@@ -114,6 +116,13 @@ def test_cluster_statistics_follow_assignment(spark, sf_tiny):
         np.testing.assert_allclose(found[f"{c}_std"].sort_index().astype(float), groups.std(), rtol=1e-6, atol=1e-12)
 
 
+def test_two_areas_form_one_cluster(spark, sf_tiny):
+    ids = [r["area_id"] for r in ml.area_indicator_profile(spark, sf_tiny).orderBy("area_id").limit(2).collect()]
+    few = Tables(spark, sf_tiny, filters={"area": F.col("area_id").isin(ids)})
+    assert sorted((r["area_id"], r["cluster"]) for r in ml.area_clusters(spark, few).collect()) == [(i, 0) for i in ids]
+    assert [(r["cluster"], r["n"]) for r in ml.area_cluster_statistics(spark, few).collect()] == [(0, 2)]
+
+
 def test_regressors_obey_score_laws(spark, sf_tiny):
     rf = ml.train_random_forest(spark, sf_tiny).toPandas().iloc[0]
     gbt = ml.train_gradient_boosting(spark, sf_tiny).toPandas().iloc[0]

@@ -14,10 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.llm.documents import held_out, read_documents
+from monthwise.operators.ranking import top_k_per_group
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -110,10 +111,10 @@ class ByteNetwork:
 
 def train_languages(docs: DataFrame) -> ByteNetwork | None:
     """Fit on a fixed sample of the documents with a language that are not held out; None without any."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where("lang IS NOT NULL AND text IS NOT NULL").where(~held_out(F.col("doc_id")))
-              .select("doc_id", "lang").withColumn("_n", F.row_number().over(order))
-              .where(F.col("_n") <= TRAINING_DOCUMENTS).select("doc_id", F.col("lang").alias("_lang")).distinct())
+    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").where(~held_out(F.col("doc_id"))).select("doc_id", "lang")
+    # a language may hold most documents, so that its parts are ranked before the whole
+    chosen = (top_k_per_group(labelled, ["lang"], [F.xxhash64("doc_id"), F.col("doc_id")], TRAINING_DOCUMENTS, spread_by="doc_id")
+              .select("doc_id", F.col("lang").alias("_lang")).distinct())
     size, most = F.char_length("text"), TRAINING_WINDOWS
     # windows spread evenly over the text
     parts = F.transform(F.sequence(F.lit(0), F.lit(most - 1)), lambda i: F.substring(

@@ -30,6 +30,23 @@ def global_positions(df: DataFrame, *order: str, name: str = "position") -> Data
         *df.columns, (F.col("_offset") + F.col("_place")).cast("bigint").alias(name))
 
 
+def mean_ranks(df: DataFrame, group: list[str], value: str, count: str, name: str = "rank") -> DataFrame:
+    """1-based rank of each ``value`` within its group, where ``count`` says how many rows each row stands for.
+
+    Equal values share the mean of their ranks. Returns one row per group and value. The different
+    values are range-partitioned, so that a group of any size is ranked by many tasks.
+    """
+    values = df.groupBy(*group, value).agg(F.sum(count).alias("_n"))
+    stored = materialize(df.sparkSession, values.repartitionByRange(*group, value).withColumn("_part", F.spark_partition_id()), "ordered_values")
+    so_far = Window.partitionBy(*group, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per group and partition
+    offsets = (stored.groupBy(*group, "_part").agg(F.sum("_n").alias("_all"))
+               .select(*group, "_part", F.coalesce(F.sum("_all").over(before), F.lit(0)).alias("_offset")))
+    return stored.withColumn("_last", F.sum("_n").over(so_far)).join(offsets, [*group, "_part"]).select(
+        *group, value, (F.col("_offset") + F.col("_last") - (F.col("_n") - 1) / 2).alias(name))
+
+
 def contiguous_fold(position, m, k: int = 5):
     """Fold (0..k-1) of 0-based ``position`` among ``m`` rows cut into k consecutive runs;
     the first ``m mod k`` folds are one row larger. ``m`` may be a column or an int."""

@@ -128,3 +128,18 @@ def test_thousands_too_large_give_null(spark):
 
     table = spark.createDataFrame([("1.001",), ("99999999999999999999",), (None,)], "v string")
     assert [r[0] for r in table.select(thousands_exact("v")).collect()] == [1001, None, None]
+
+
+def _plan(df, mode="simple"):
+    import contextlib
+    import io
+
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain(mode)
+    return text.getvalue()
+
+
+def test_latest_wins_shuffles_rows_once(spark):
+    rows = spark.createDataFrame([("a", 1, dt.datetime(2020, 1, 1), 1.0)], "k string, m int, loaded_at timestamp_ntz, value double")
+    for cluster in (None, ["m"]):
+        assert _plan(latest_per_key(rows, ["k", "m"], cluster_by=cluster)).count("Exchange ") == 1

@@ -143,3 +143,19 @@ def test_latest_wins_shuffles_rows_once(spark):
     rows = spark.createDataFrame([("a", 1, dt.datetime(2020, 1, 1), 1.0)], "k string, m int, loaded_at timestamp_ntz, value double")
     for cluster in (None, ["m"]):
         assert _plan(latest_per_key(rows, ["k", "m"], cluster_by=cluster)).count("Exchange ") == 1
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    import time
+
+    from monthwise.operators.persist import materialize
+
+    folder = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in (str(x) for x in folder.getAllFiles().mkString("\n").split("\n")) if "shuffle_" in f and f.endswith(".data")}
+    before = files()
+    stored = materialize(spark, spark.range(1000).repartition(4, "id"), "numbers")
+    until = time.time() + 10
+    while files() - before and time.time() < until:  # they are removed in the background
+        time.sleep(0.1)
+    assert not files() - before
+    assert stored.count() == 1000

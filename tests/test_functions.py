@@ -145,6 +145,15 @@ def test_latest_wins_shuffles_rows_once(spark):
         assert _plan(latest_per_key(rows, ["k", "m"], cluster_by=cluster)).count("Exchange ") == 1
 
 
+def test_texts_are_parsed_once_for_each_row(spark):
+    from monthwise.plans.cells import valid_cell_rows
+    from monthwise.sources.tables import RAW_SCHEMAS, Tables
+
+    made = Tables(spark, "unused", frames={n: spark.createDataFrame([], s) for n, s in RAW_SCHEMAS.items()})
+    rows = valid_cell_rows(made, ["survey"]).select("area_id", "year_month")
+    assert not [line for line in _plan(rows).splitlines() if "Filter" in line and "RLIKE" in line]
+
+
 def test_stored_steps_leave_no_shuffle_files(spark):
     import time
 

@@ -168,3 +168,12 @@ def test_stored_steps_leave_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not files() - before
     assert stored.count() == 1000
+
+
+def test_revisions_shuffle_cells_once(spark):
+    from monthwise.plans.quality import revision_log
+    from monthwise.sources.tables import RAW_SCHEMAS, Tables
+
+    made = Tables(spark, "unused", frames={n: spark.createDataFrame([], s) for n, s in RAW_SCHEMAS.items()})
+    shuffles = [line for line in _plan(revision_log(spark, made)).splitlines() if "Exchange hashpartitioning" in line]
+    assert len([line for line in shuffles if "label" in line]) == 1

@@ -66,10 +66,11 @@ def write_by_year(fact: DataFrame, path: str) -> None:
 def write_tables(staged: Mapping[str, DataFrame], out_dir: str) -> None:
     """Replace every table, in the given order; facts are partitioned by year."""
     for name, df in staged.items():
-        if name.startswith("fact_"):
-            write_by_year(df, f"{out_dir}/{name}")
-        else:
-            df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{out_dir}/{name}")
+        with shuffle_files_removed(df.sparkSession):
+            if name.startswith("fact_"):
+                write_by_year(df, f"{out_dir}/{name}")
+            else:
+                df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{out_dir}/{name}")
 
 
 def stage_tables(spark: SparkSession, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

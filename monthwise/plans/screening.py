@@ -68,13 +68,13 @@ def delivery_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables.
-IMPLAUSIBLE_SQL = """CASE
+IMPLAUSIBLE_CASE = """CASE
     WHEN unemployment_rate NOT BETWEEN 0 AND 100 THEN 'rate_range'
     WHEN abs(labor_force - employed_persons - unemployment_level) > 150 THEN 'parts_differ'
     WHEN abs(100 * unemployment_level - unemployment_rate * labor_force)
         > 5010 + 50 * unemployment_rate + labor_force / 20 THEN 'rate_differs' END"""
 SCREEN_SURVEY_FACTS_SQL = f"""WITH {FACT_CTES_SQL}
-SELECT * FROM (SELECT *, {IMPLAUSIBLE_SQL} AS reason FROM survey_fact) WHERE reason IS NOT NULL"""
+SELECT * FROM (SELECT *, {IMPLAUSIBLE_CASE} AS reason FROM survey_fact) WHERE reason IS NOT NULL"""
 
 _FACT_SOURCES = {
     "fact_unemployment_monthly": "survey_fact",

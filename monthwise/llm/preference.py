@@ -3,14 +3,17 @@
 A labelled good document is preferred to a labelled bad one. The Bradley-Terry
 model gives each document a strength, linear in its features, and the odds that
 one is preferred are the exponential of the difference of strengths; so the
-model is fitted by logistic loss on differences of features. The strength below
-which as many training documents lie as there are bad ones is the threshold.
+model is fitted by logistic loss on differences of features. All labelled documents
+are dealt out to groups, each group fits weights, and the model has their mean. The
+strength below which as many training documents lie as there are bad ones is the
+threshold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.llm.documents import held_out, read_documents, read_labels
+from monthwise.llm.documents import held_out, lineage_cut, read_documents, read_labels
+from monthwise.operators.position import global_positions
 
-#: Labelled documents whose features go to the fit, at most.
-TRAINING_DOCUMENTS = 4000
+#: Labelled documents that are compared with each other, about.
+GROUP_DOCUMENTS = 4000
+#: Where a group would have fewer good or bad ones than this, they go to several groups.
+LEAST_OF_A_KIND = 50
 PAIR_BUCKETS = 1024
 _STEPS, _PAIRS, _RATE, _SHRINK = 400, 512, 0.05, 1e-4
 #: Bytes of text, and texts, whose features are built at once.
@@ -79,42 +85,64 @@ class PreferenceModel:
         return 1 / (1 + np.exp(-np.clip((strength - self.threshold) / self.scale, -30, 30)))
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray) -> PreferenceModel:
-    """Fit strengths so that good documents beat bad ones. With one kind only, all score 0.5 or more."""
+def fit_weights(features: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Weights of the features with which good documents beat bad ones; there must be some of both."""
     better, worse = np.flatnonzero(good), np.flatnonzero(~good)
     weights = np.zeros(features.shape[1])
-    if not len(better) or not len(worse):
-        return PreferenceModel(weights, 0.0, 1.0)
     draw = np.random.default_rng(7)
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
-        gap = features[draw.choice(better, _PAIRS)] - features[draw.choice(worse, _PAIRS)]
+        gap = features[draw.choice(better, _PAIRS)].astype(np.float64) - features[draw.choice(worse, _PAIRS)]
         wrong = 1 / (1 + np.exp(np.clip(gap @ weights, -30, 30)))
         slope = -(wrong @ gap) / _PAIRS + _SHRINK * weights
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         weights -= _RATE * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-    strength = features @ weights
-    ordered = np.sort(strength)
-    threshold = float(ordered[len(worse) - 1: len(worse) + 1].mean())
-    return PreferenceModel(weights, threshold, float(strength.std()) / 4 or 1.0)
+    return weights
+
+
+def mean_weights(chosen: DataFrame, good: int, bad: int, group_documents: int = GROUP_DOCUMENTS) -> np.ndarray:
+    """Mean of the weights that groups of the documents ``chosen`` (doc_id, text, good) give.
+
+    The groups follow from doc_id, so the result doesn't depend on how rows are stored.
+    A rare kind is put into several groups, so that each has some of both.
+    """
+    groups = ceil((good + bad) / group_documents)
+    times = [min(groups, ceil(LEAST_OF_A_KIND * groups / n)) for n in (good, bad)]
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        kind = table["good"].to_numpy()
+        if kind.all() or not kind.any():
+            return pa.table({"n": pa.array([], pa.int64()), "weights": pa.array([], pa.list_(pa.float64()))})
+        features = np.concatenate([text_features(part) for part in _parts(table["text"].combine_chunks())])
+        return pa.table({"n": [len(table)], "weights": [fit_weights(features, kind).tolist()]})
+
+    dealt = chosen.withColumn("_group", F.explode(F.sequence(F.lit(0), F.when(F.col("good"), times[0]).otherwise(times[1]) - 1)))
+    fitted = (dealt.withColumn("_group", F.pmod(F.xxhash64("doc_id") + F.col("_group"), F.lit(groups)))
+              .groupBy("_group").applyInArrow(fit, "n long, weights array<double>").collect())  # one row per group
+    fitted.sort()
+    return np.average([row["weights"] for row in fitted], axis=0, weights=[row["n"] for row in fitted])
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> PreferenceModel:
-    """Fit on a fixed sample of the labelled documents that are not held out."""
-    chosen = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").where(~held_out(F.col("doc_id")))
-              .groupBy("doc_id").agg(F.min("quality").alias("_quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
-
-    @F.arrow_udf("array<float>")
-    def features(texts: pa.Array) -> pa.Array:
-        rows = [row for part in _parts(texts) for row in text_features(part)]
-        return pa.array(rows, pa.list_(pa.float32()))
-
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "_quality", features("text").alias("x")).toPandas().sort_values("doc_id"))
-    if rows.empty:
+    """Fit on all labelled documents that are not held out. With one kind only, all score 0.5 or more."""
+    known = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").where(~held_out(F.col("doc_id")))
+             .groupBy("doc_id").agg((F.min("quality") == 1).alias("good")))
+    chosen = lineage_cut(docs.sparkSession, docs.select("doc_id", "text").where(~held_out(F.col("doc_id")))
+                         .join(known.hint("merge"), "doc_id"), "labelled_documents")  # labels grow with the documents
+    number = {row["good"]: row["n"] for row in chosen.groupBy("good").agg(F.count("*").alias("n")).collect()}
+    if len(number) < 2:
         return PreferenceModel(np.zeros(PAIR_BUCKETS + 2), 0.0, 1.0)
-    return fit_preferences(np.stack(rows["x"].to_list()).astype(np.float64), rows["_quality"].to_numpy() == 1)
+    weights = mean_weights(chosen, number[True], number[False])
+
+    @F.arrow_udf("double")
+    def strength(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(text_features(part) @ weights for part in _parts(texts))]))
+
+    ordered = global_positions(chosen.select("doc_id", strength("text").alias("strength")), "strength", "doc_id")
+    edge = F.when(F.col("position").between(number[False] - 1, number[False]), F.col("strength"))
+    found = ordered.agg(F.avg(edge).alias("threshold"), F.stddev_pop("strength").alias("spread")).first()
+    return PreferenceModel(weights, found["threshold"], found["spread"] / 4 or 1.0)
 
 
 def quality_score(model: PreferenceModel, text: str = "text") -> Column:

@@ -277,6 +277,18 @@ def test_models_on_held_out_documents(spark, sf_small):
     assert named.where("lang = lang_pred").count() >= 0.95 * named.count()
 
 
+def test_quality_model_learns_from_every_labelled_document(spark):
+    # made-up texts: good ones are "aaaa", bad ones "zzzz"; a single document has other letters
+    def weights(odd: int) -> np.ndarray:
+        rows = [(i, "qxqx" if i == odd else "aaaa" if i % 9 else "zzzz", i % 9 > 0) for i in range(900)]
+        chosen = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+        return preference.mean_weights(chosen, 800, 100, group_documents=100)
+
+    pair = (ord("q") * 263 + ord("x") * 71) % preference.PAIR_BUCKETS
+    assert weights(-1)[pair] == 0
+    assert all(weights(odd)[pair] != 0 for odd in (0, 450, 899))
+
+
 def test_models_without_training_rows(spark, docs, none):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     model = preference.train_on_labels(none, labels)

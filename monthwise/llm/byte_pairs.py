@@ -11,7 +11,7 @@ step of all trees at a time.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.llm.documents import read_documents, text_slices
-from monthwise.llm.tokens import REMEMBERED_WORDS, TEXT_AT_ONCE, ChunkedEncoder, tokenizer_file
+from monthwise.llm.tokens import REMEMBERED_WORDS, TEXT_AT_ONCE, ChunkedEncoder, packed_ids, tokenizer_file
 
 #: Cuts a text into pieces that are encoded separately; belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -128,15 +128,15 @@ def rank_table(path: str) -> RankTable:
 def byte_pair_encoder(path: str, pattern: str = SPLIT_PATTERN) -> ChunkedEncoder:
     """Encoder for a file of ranks, one per worker and file."""
     table, split = rank_table(path), regex.compile(pattern)
-    known: dict[str, list[int]] = {}
+    known: dict[str, bytes] = {}
 
-    def encode(chunks: list[str]) -> list[Sequence[int]]:
+    def encode(chunks: list[str]) -> list[bytes]:
         pieces = [split.findall(chunk) for chunk in chunks]
         if len(known) > REMEMBERED_WORDS:
             known.clear()
         new = list({p for found in pieces for p in found if p not in known})
-        known.update(zip(new, merge_pieces(table, [p.encode() for p in new])))
-        return [known[found[0]] if len(found) == 1 else [i for p in found for i in known[p]] for found in pieces]
+        known.update(zip(new, map(packed_ids, merge_pieces(table, [p.encode() for p in new]))))
+        return [b"".join([known[p] for p in found]) for found in pieces]
 
     return ChunkedEncoder(encode)
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Sequence
+from array import array
+from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -62,10 +62,15 @@ def split_chunks(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     return [" " + w for w in words] + [words[i] for i in leading], codes, counts
 
 
+def packed_ids(ids: Iterable[int]) -> bytes:
+    """Ids as 32-bit integers. Kept in this form they take a fraction of a list's memory."""
+    return array("i", ids).tobytes()
+
+
 class ChunkedEncoder:
-    """Ids of a batch of texts, given a function from a list of distinct chunks to the ids of each."""
+    """Ids of a batch of texts, given a function from a list of distinct chunks to the packed ids of each."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], list[Sequence[int]]]):
+    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]]):
         self._encode = encode_chunks
 
     def __call__(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -77,9 +82,9 @@ class ChunkedEncoder:
         if end_id is not None:
             codes = np.insert(codes, np.cumsum(counts), len(ids))
             counts = counts + 1
-            ids.append((end_id,))
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))
+            ids.append(packed_ids((end_id,)))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.int32)
         first = np.cumsum(counts) - counts
         return ragged_take(flat, lengths, codes), np.add.reduceat(lengths[codes], first)
 
@@ -108,13 +113,13 @@ def library_encoder(path: str) -> ChunkedEncoder:
     lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
 
     @lru_cache(maxsize=10_000)
-    def whole(text: str) -> tuple[int, ...]:
-        return tuple(tokenizer.encode(text, add_special_tokens=False).ids)
+    def whole(text: str) -> bytes:
+        return packed_ids(tokenizer.encode(text, add_special_tokens=False).ids)
 
     blank_symbol = symbols[ord(" ")] if keeps_blank else ""
-    words: dict[str, list[int]] = {}
+    words: dict[str, bytes] = {}
 
-    def encode(chunk: str) -> Sequence[int]:
+    def encode(chunk: str) -> bytes:
         plain = _PLAIN_WORD.fullmatch(chunk)
         if not plain:
             return whole(chunk)
@@ -129,7 +134,7 @@ def library_encoder(path: str) -> ChunkedEncoder:
         if ids is None:
             if len(words) > REMEMBERED_WORDS:
                 words.clear()
-            ids = words[word] = [token.id for token in model.tokenize(word)]
-        return [*ids, *whole(marks)] if marks else ids
+            ids = words[word] = packed_ids([token.id for token in model.tokenize(word)])
+        return ids + whole(marks) if marks else ids
 
     return ChunkedEncoder(lambda chunks: [encode(chunk) for chunk in chunks])

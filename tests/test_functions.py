@@ -154,6 +154,11 @@ def test_texts_are_parsed_once_for_each_row(spark):
     assert not [line for line in _plan(rows).splitlines() if "Filter" in line and "RLIKE" in line]
 
 
+def test_latest_wins_holds_no_hash_table_of_all_rows(spark):
+    rows = spark.createDataFrame([("a", 1, dt.datetime(2020, 1, 1), 1.0)], "k string, m int, loaded_at timestamp_ntz, value double")
+    assert "HashAggregate" not in _plan(latest_per_key(rows, ["k", "m"], cluster_by=["m"]))
+
+
 def test_stored_steps_leave_no_shuffle_files(spark):
     import time
 

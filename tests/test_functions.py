@@ -48,6 +48,15 @@ def test_labels_and_codes(spark):
         1100010000, None, None, None, None]
 
 
+def test_usual_and_odd_spellings_are_read_alike(spark):
+    # made-up texts around the edges of the usual forms
+    texts = ["2017.12", "0999.1", "+201.10", "2017.+1", "2017.1 ", "2017.1월", "2017년9", "2017-10", "2017.123", "2017.", "２017.1"]
+    assert _one(spark, texts, text.period_year_month) == [
+        "2017-12", "0999-01", None, None, "2017-01", "2017-01", "2017-09", None, "2017-12", None, None]
+    labels = ["A\tB", "A\r\nB", " A B ", "A \fB", None, "", "A\u00a0B"]
+    assert _one(spark, labels, text.clean_label) == ["A B", "A B", "A B", "A B", None, "", "A\u00a0B"]
+
+
 def test_bands_are_strict_and_first_match(spark):
     rules = [(">", 0.5, "high"), (">", 0.3, "medium")]
     assert _one(spark, [0.6, 0.5, 0.3000001, 0.3, None], lambda c: bands.case_bands(c, rules, "stable"),
@@ -154,6 +163,16 @@ def test_texts_are_parsed_once_for_each_row(spark):
     assert not [line for line in _plan(rows).splitlines() if "Filter" in line and "RLIKE" in line]
 
 
+def test_rows_of_other_items_are_dropped_before_parsing(spark):
+    from monthwise.plans.cells import valid_cell_rows
+    from monthwise.sources.tables import RAW_SCHEMAS, Tables
+
+    made = Tables(spark, "unused", frames={n: spark.createDataFrame([], s) for n, s in RAW_SCHEMAS.items()})
+    lines = _plan(valid_cell_rows(made, ["industry"]).select("area_id", "label", "value")).splitlines()
+    parsing = next(i for i, line in enumerate(lines) if "Generate" in line)
+    assert any("Filter" in line and "Employed persons" in line for line in lines[parsing + 1:])
+
+
 def test_latest_wins_holds_no_hash_table_of_all_rows(spark):
     rows = spark.createDataFrame([("a", 1, dt.datetime(2020, 1, 1), 1.0)], "k string, m int, loaded_at timestamp_ntz, value double")
     assert "HashAggregate" not in _plan(latest_per_key(rows, ["k", "m"], cluster_by=["m"]))

@@ -178,6 +178,18 @@ def test_latest_wins_holds_no_hash_table_of_all_rows(spark):
     assert "HashAggregate" not in _plan(latest_per_key(rows, ["k", "m"], cluster_by=["m"]))
 
 
+def test_industry_labels_are_counted_before_they_are_read(spark):
+    from monthwise.plans.dimensions import industry_dimension
+    from monthwise.sources.tables import Tables
+
+    # made-up labels: two spellings of one name together outnumber another name
+    labels = ["A Farming", "A  Farming", "A Farming ", "A Crops", "A Crops", "B Mining", "All industries"]
+    cells = spark.createDataFrame([(x, "Employed persons") for x in labels], "industry_label string, item_label string")
+    found = industry_dimension(Tables(spark, "unused", frames={"industry_cells": cells}))
+    assert sorted(map(tuple, found.collect())) == [("A", "Farming"), ("B", "Mining")]
+    assert "regexp" not in _plan(found).rpartition("HashAggregate")[2]
+
+
 def test_stored_steps_leave_no_shuffle_files(spark):
     import time
 

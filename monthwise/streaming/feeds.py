stream_quarantine_cells: batches are stored without sorting them

Symptom: storing a batch of routed rows spilled to disk, and more as the feeds grew.
Evidence: the write was partitioned by batch id, so Spark sorted all rows of the batch by a value that they share; all 535 MB of spill on 0.07 GB of feeds came from the stage that writes the clean rows.
Fix: each batch is written straight to its own folder batch_id=N. A batch without usable rows now leaves a clean table that can be read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3120 -> 2220 s, shuffle 0.00 -> 0.00 GB, spill 9.41 -> 0.00 GB, read 3.31 -> 3.31 GB, longest task 150 -> 80 s, peak JVM execution memory of a task 906 -> 34 MB; at 6 GB of input CPU 15541 -> 14238 s, shuffle 0.00 -> 0.00 GB, spill 57.67 -> 0.00 GB, read 19.75 -> 19.75 GB, longest task 132 -> 124 s, peak JVM execution memory of a task 1040 -> 42 MB; with hot keys, at 1 GB of input CPU 2888 -> 2544 s, shuffle 0.00 -> 0.00 GB, spill 9.77 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 109 -> 81 s, peak JVM execution memory of a task 973 -> 34 MB.

@@ -156,20 +156,20 @@ def run_quarantine(spark: SparkSession, base_dir: str, source_dir: str, work_dir
                    max_files: int | None = None) -> str:
     """Route arriving rows: 'ok' rows to a clean staging table, the others with
     their reason to a quarantine table, and per-batch counts to a counts table.
-    All three are partitioned by batch id and overwritten per batch, so a
-    replayed batch replaces its own output (exactly-once results)."""
+    Each batch has its own folder in all three, which is overwritten as a whole, so
+    a replayed batch replaces its own output (exactly-once results)."""
     frames = {f"{f}_cells": feed_stream(spark, source_dir, f"{f}_cells", max_files) for f in VALUE_FEEDS}
     routed = routed_rows(Tables(spark, base_dir, frames=frames))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(spark, batch.withColumn("batch_id", F.lit(batch_id)), "routed_batch")
-        dynamic = {"partitionOverwriteMode": "dynamic"}
-        (rows.filter(F.col("reason") == "ok").write.mode("overwrite").options(**dynamic)
-         .partitionBy("batch_id").parquet(f"{work_dir}/clean_staging"))
-        (rows.filter(F.col("reason") != "ok").write.mode("overwrite").options(**dynamic)
-         .partitionBy("batch_id").parquet(f"{work_dir}/quarantine"))
-        (rows.groupBy("batch_id", "feed", "reason").agg(F.count(F.lit(1)).alias("rows"))
-         .write.mode("overwrite").options(**dynamic).partitionBy("batch_id").parquet(f"{work_dir}/counts"))
+        rows = materialize(spark, batch, "routed_batch")
+        for name, part in {
+            "clean_staging": rows.filter(F.col("reason") == "ok"),
+            "quarantine": rows.filter(F.col("reason") != "ok"),
+            "counts": rows.groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("rows")),
+        }.items():
+            # partitionBy would sort all rows by their one batch id first
+            part.write.mode("overwrite").parquet(f"{work_dir}/{name}/batch_id={batch_id}")
 
     query = (routed.writeStream.foreachBatch(apply).option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())

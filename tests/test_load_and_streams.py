@@ -218,3 +218,16 @@ def test_streams_read_tables_stored_in_parts(spark, sf_tiny):
     assert_same_rows(_rows(feeds.stream_survey_upsert(spark, base).select(*want.columns)), _rows(want))
     assert_same_rows(_rows(feeds.stream_quarantine_cells(spark, base)), _rows(quarantine_rejected_cells(spark, sf_tiny)))
     assert_same_rows(_rows(feeds.stream_load_monitor(spark, base)), _rows(feeds.stream_load_monitor(spark, sf_tiny)))
+
+
+def test_batch_without_usable_rows_leaves_a_readable_clean_table(spark, sf_tiny):
+    base, work = tempfile.mkdtemp(prefix="totals-"), tempfile.mkdtemp(prefix="routed-")
+    for name in os.listdir(sf_tiny):
+        if name.endswith("_cells.parquet"):
+            spark.read.parquet(os.path.join(sf_tiny, name)).where("area_code IS NULL").write.parquet(os.path.join(base, name))
+        else:
+            os.symlink(os.path.join(sf_tiny, name), os.path.join(base, name))
+    counts = spark.read.parquet(feeds.run_quarantine(spark, base, base, work))
+    rejected, clean = (spark.read.parquet(f"{work}/{name}") for name in ("quarantine", "clean_staging"))
+    assert counts.agg(F.sum("rows")).first()[0] == rejected.count() > 0
+    assert clean.count() == 0 and set(clean.columns) == set(rejected.columns) > {"batch_id", "reason"}

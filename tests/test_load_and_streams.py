@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from monthwise.operators.store import key_counts
 from monthwise.plans import facts, load
 from monthwise.plans.cells import quarantine_rejected_cells
 from monthwise.streaming import feeds
@@ -231,3 +232,12 @@ def test_batch_without_usable_rows_leaves_a_readable_clean_table(spark, sf_tiny)
     rejected, clean = (spark.read.parquet(f"{work}/{name}") for name in ("quarantine", "clean_staging"))
     assert counts.agg(F.sum("rows")).first()[0] == rejected.count() > 0
     assert clean.count() == 0 and set(clean.columns) == set(rejected.columns) > {"batch_id", "reason"}
+
+
+def test_key_checks_count_repeats_and_nulls_without_a_table_of_all_keys(spark, capsys):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a"), (2, None), (2, None), (None, "b"), (3, "c")], "id long, code string")
+    counts = key_counts({"rows": rows, "none": rows.limit(0)}, {"rows": ["id", "code"], "none": ["id"]})
+    assert set(map(tuple, counts.collect())) == {("rows", 3, 3), ("none", 0, 0)}
+    capsys.readouterr()
+    counts.explain()
+    assert "Aggregate(keys=[id" not in capsys.readouterr().out
